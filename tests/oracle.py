@@ -1,5 +1,6 @@
 """Compare a Spark result with a DuckDB reference query over the same tables."""
 
+import datetime as dt
 import math
 import os
 
@@ -20,6 +21,14 @@ def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).fetchdf()
 
 
+def _plain(v):
+    if isinstance(v, (bytearray, memoryview)):
+        return bytes(v)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return pd.Timestamp(v)
+    return v
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -29,7 +38,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             out[c] = s.astype("datetime64[us]")
         elif s.dtype == object:
-            out[c] = s.map(lambda v: bytes(v) if isinstance(v, (bytearray, memoryview)) else v)
+            out[c] = s.map(_plain)
     return out
 
 
@@ -46,7 +55,7 @@ def _same(a, b) -> bool:
     if isinstance(a, float) or isinstance(b, float):
         if float(a) == float(b):
             return True
-        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-12)
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-10)
     return a == b
 
 

@@ -13,3 +13,10 @@ def test_window_metrics_match_reference(spark, sf001):
                      (tick_jobs.window_metrics_10m, tick_jobs.WINDOW_METRICS_10M_SQL),
                      (tick_jobs.window_metrics_1d, tick_jobs.WINDOW_METRICS_1D_SQL)]:
         assert_frames_match(job(spark, sf001), duckdb_frame(sf001, sql))
+
+
+def test_rolling_metrics_match_reference(spark, sf001):
+    assert_frames_match(tick_jobs.rolling_metrics(spark, sf001),
+                        duckdb_frame(sf001, tick_jobs.ROLLING_METRICS_SQL))
+    assert_frames_match(tick_jobs.tick_pct_change(spark, sf001),
+                        duckdb_frame(sf001, tick_jobs.TICK_PCT_CHANGE_SQL))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.operators.rolling import rolling_metrics as rolling_over
 from tickwise.operators.ticks import decode_ticks
 from tickwise.operators.windows import window_metrics
 from tickwise.plans.layout import price_topic
@@ -55,6 +56,27 @@ def window_metrics_1d(spark: SparkSession, folder: str) -> DataFrame:
     return window_metrics_for(spark, folder, "1 day")
 
 
+def priced_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Unique ticks with a price, in the shape the rolling operator reads."""
+    ticks = (decode_ticks(price_topic(spark, folder))
+             .where(F.col("price_usd").isNotNull())
+             .select("partition", "offset", "broker_ts", "coin",
+                     F.col("price_usd").alias("price")))
+    return unique_records(ticks)
+
+
+def rolling_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tick: return, mean of the coin's last five prices, their deviation from three."""
+    return rolling_over(priced_ticks(spark, folder)).select(
+        "partition", "offset", "coin", "price", "pct_change", "rolling_avg", "volatility")
+
+
+def tick_pct_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tick: relative change from the coin's previous price in arrival order."""
+    return rolling_over(priced_ticks(spark, folder)).select(
+        "partition", "offset", "coin", "price", "pct_change")
+
+
 # Reference SQL (DuckDB) for the decoded, deduplicated tick set: the rules of
 # tick_parse written independently of the Spark code, used by the tests.
 TICKS_SQL = r"""
@@ -111,3 +133,25 @@ WINDOW_METRICS_1M_SQL = window_metrics_sql(60)
 WINDOW_METRICS_10M_SQL = window_metrics_sql(600)
 WINDOW_METRICS_1H_SQL = window_metrics_sql(3600)
 WINDOW_METRICS_1D_SQL = window_metrics_sql(86400)
+
+
+ROLLING_METRICS_SQL = "WITH " + TICKS_SQL + """
+, p AS (SELECT "partition", "offset", broker_ts, coin, price_usd AS price FROM ticks
+        WHERE price_usd IS NOT NULL),
+r AS (SELECT *,
+        lag(price) OVER w AS prev,
+        avg(price) OVER f AS rolling_avg,
+        count(price) OVER f AS n,
+        stddev_samp(price) OVER f AS sd
+      FROM p
+      WINDOW w AS (PARTITION BY coin ORDER BY broker_ts, "partition", "offset"),
+             f AS (PARTITION BY coin ORDER BY broker_ts, "partition", "offset"
+                   ROWS BETWEEN 4 PRECEDING AND CURRENT ROW))
+SELECT "partition", "offset", coin, price,
+       CASE WHEN prev = 0 THEN NULL ELSE (price - prev) / prev END AS pct_change,
+       rolling_avg, CASE WHEN n >= 3 THEN sd END AS volatility
+FROM r
+"""
+
+TICK_PCT_CHANGE_SQL = ("SELECT \"partition\", \"offset\", coin, price, pct_change FROM ("
+                       + ROLLING_METRICS_SQL + ")")
