@@ -23,6 +23,10 @@ RECOMMENDED_CONF = {
     "spark.sql.json.enablePartialResults": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (dedup keys, open windows, rolling prices) can outgrow
+    # memory; RocksDB keeps it on local disk with checkpointed snapshots.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
