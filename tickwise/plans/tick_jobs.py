@@ -369,3 +369,15 @@ SELECT coin, price_usd, market_cap, volume, change_24h, "timestamp" FROM ticks
 """
 
 METRICS_ENVELOPE_SQL = ("SELECT coin AS key, * FROM (" + WINDOW_METRICS_1M_SQL + ")")
+
+STREAM_TICK_DEDUP_SQL = "WITH " + TICKS_SQL + """
+SELECT CASE WHEN key IS NULL THEN NULL ELSE decode(key) END AS key, any_value(coin) AS coin,
+       any_value(price_usd) AS price_usd, any_value(ts) AS ts
+FROM ticks WHERE value IS NOT NULL GROUP BY key, value
+"""
+
+TICK_TOPIC_ARCHIVE_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp",
+       CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS broker_date
+FROM price_messages
+"""

@@ -236,3 +236,7 @@ SELECT poller, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS fetch_date, status
        count(*) FILTER (WHERE a IS NULL) AS unreadable
 FROM r GROUP BY ALL
 """
+
+SNAPSHOT_STREAM_TICKS_SQL = "WITH " + _SNAPSHOT_TICKS_SQL + """
+SELECT coin, price_usd, market_cap, volume, change_24h, "timestamp" FROM snap
+"""
