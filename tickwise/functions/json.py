@@ -15,7 +15,7 @@ and these helpers close them without leaving built-in expressions:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,3 +90,38 @@ def decode_object(text: Column, schema: T.StructType) -> Column:
             value = strict_double(value)
         fields.append(F.when(ok, value).otherwise(F.lit(None).cast(f.dataType)).alias(f.name))
     return F.struct(*fields)
+
+
+def decode_into(df: DataFrame, text: Column, schema: T.StructType, prefix: str = "",
+                flag: str | None = None) -> DataFrame:
+    """Add the decoded fields of ``text`` as top-level columns ``prefix + field``.
+
+    Same rules as :func:`decode_object`, with one parse per row: the text is
+    wrapped in ``[`` and ``]`` and read as an array of the schema, so a single
+    complete object is exactly an array of one non-null element, while
+    truncated text, trailing text, scalars and several objects are not. The
+    fields are emitted by a one-row generator, which keeps later filters on
+    decoded fields from being pushed below the parse and re-parsing the text.
+    ``flag`` names an optional boolean column telling whether the text was
+    one JSON object.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    staged = df.select("*", text.alias("__json_text"),
+                       F.from_json(wrapped, T.ArrayType(schema), JSON_OPTIONS).alias("__json_arr"))
+    arr, txt = F.col("__json_arr"), F.col("__json_text")
+    ok = F.coalesce((F.size(arr) == 1) & arr[0].isNotNull() & txt.rlike(r"\}[\t\n\r ]*$"),
+                    F.lit(False))
+    parsed = arr[0]
+    fields = []
+    for f in schema.fields:
+        value = parsed.getField(f.name)
+        if isinstance(f.dataType, T.StringType):
+            value = strict_string(value, txt, f.name)
+        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            value = strict_double(value)
+        fields.append(F.when(ok, value).otherwise(F.lit(None).cast(f.dataType))
+                      .alias(prefix + f.name))
+    if flag:
+        fields.append(ok.alias(flag))
+    row = F.inline(F.array(F.struct(*fields)))
+    return staged.select(*[F.col(c) for c in df.columns], row)

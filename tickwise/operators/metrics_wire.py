@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.json import as_text, decode_object, is_json_object
+from tickwise.functions.json import as_text, decode_into, decode_object, is_json_object
 from tickwise.schemas import WINDOW_METRIC_FIELDS, WINDOW_METRIC_WIRE
 
 # Millisecond ISO times with zone, the metrics topic's time format.
@@ -43,9 +43,15 @@ def decode_window_metrics(records: DataFrame, keep: tuple[str, ...] = ("partitio
 
     Output: ``keep`` columns, ``key`` as text, then the seven metric fields.
     """
-    m = window_metric_struct(F.col("value"))
-    return records.select(*keep, as_text(F.col("key")).alias("key"),
-                          *[m.getField(n).alias(n) for n in WINDOW_METRIC_FIELDS])
+    base = records.select(*keep, as_text(F.col("key")).alias("key"), "value")
+    wire = decode_into(base, as_text(F.col("value")), WINDOW_METRIC_WIRE, prefix="w_")
+    fields = []
+    for name in WINDOW_METRIC_FIELDS:
+        c = F.col("w_" + name)
+        if name in ("window_start", "window_end"):
+            c = c.try_cast("timestamp")
+        fields.append(c.alias(name))
+    return wire.select(*keep, "key", *fields)
 
 
 def layout(value: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickwise.functions.json import decode_object
+from tickwise.functions.json import decode_into, decode_object
 from tickwise.functions.times import format_tick_time
 from tickwise.schemas import QUOTE
 
@@ -59,10 +59,10 @@ def snapshot_ticks(responses: DataFrame) -> DataFrame:
         F.forall(elements, _is_object_text), F.lit(False))
     exploded = (responses.where(ok)
                 .select("response_id", "fetched_at", F.posexplode(elements).alias("position", "element")))
-    quote = decode_object(F.col("element"), QUOTE)
-    return exploded.select(
+    quote = decode_into(exploded, F.col("element"), QUOTE, prefix="q_")
+    return quote.select(
         "response_id", F.col("position").cast("int").alias("position"),
-        *[quote.getField(src).alias(dst) for src, dst in QUOTE_TO_TICK.items()],
+        *[F.col("q_" + src).alias(dst) for src, dst in QUOTE_TO_TICK.items()],
         format_tick_time(F.col("fetched_at")).alias("timestamp"), "fetched_at")
 
 

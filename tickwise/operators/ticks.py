@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.json import as_text, decode_object, is_json_object
+from tickwise.functions.json import as_text, decode_into, decode_object, is_json_object
 from tickwise.functions.times import parse_tick_time
 from tickwise.schemas import TICK, TICK_FIELDS
 
@@ -32,19 +32,15 @@ def decode_ticks(records: DataFrame) -> DataFrame:
     gives NULL in every tick field; a field of the wrong JSON type is NULL on
     its own; ``ts`` is the payload time read as UTC, NULL for any other text.
     """
-    tick = tick_struct(F.col("value"))
-    out = records.select(
-        "partition", "offset", F.col("timestamp").alias("broker_ts"),
-        *[tick.getField(name).alias(name) for name in TICK_FIELDS])
+    base = records.select("partition", "offset", F.col("timestamp").alias("broker_ts"), "value")
+    out = decode_into(base, as_text(F.col("value")), TICK).drop("value")
     return out.withColumn("ts", parse_tick_time(F.col("timestamp")))
 
 
 def decode_ticks_with_key(records: DataFrame) -> DataFrame:
     """As :func:`decode_ticks`, also keeping the raw key and value."""
-    tick = tick_struct(F.col("value"))
-    out = records.select(
-        "partition", "offset", F.col("timestamp").alias("broker_ts"), "key", "value",
-        *[tick.getField(name).alias(name) for name in TICK_FIELDS])
+    base = records.select("partition", "offset", F.col("timestamp").alias("broker_ts"), "key", "value")
+    out = decode_into(base, as_text(F.col("value")), TICK)
     return out.withColumn("ts", parse_tick_time(F.col("timestamp")))
 
 
@@ -57,8 +53,7 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
 
 def decode_tick_messages(messages: DataFrame) -> DataFrame:
     """Decode the ``value`` of tick messages back into the six tick fields."""
-    tick = tick_struct(F.col("value"))
-    return messages.select(*[tick.getField(n).alias(n) for n in TICK_FIELDS])
+    return decode_into(messages.select("value"), as_text(F.col("value")), TICK).drop("value")
 
 
 # Reasons a tick record cannot feed the metric jobs, in the order they are
@@ -106,9 +101,9 @@ def retry_groups(records: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("timestamp").alias("broker_ts"), "partition", "offset"))
     grouped = (recs.groupBy("key", "value")
                .agg(first.alias("first"), F.count(F.lit(1)).alias("copies")))
-    tick = tick_struct(F.col("value"))
-    return grouped.select(
+    decoded = decode_into(grouped, as_text(F.col("value")), TICK, prefix="t_")
+    return decoded.select(
         F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"),
         F.col("first.broker_ts").alias("broker_ts"), "copies",
-        tick.getField("coin").alias("coin"), tick.getField("price_usd").alias("price_usd"),
-        parse_tick_time(tick.getField("timestamp")).alias("ts"))
+        F.col("t_coin").alias("coin"), F.col("t_price_usd").alias("price_usd"),
+        parse_tick_time(F.col("t_timestamp")).alias("ts"))

@@ -61,10 +61,14 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
 def unique_records(df: DataFrame) -> DataFrame:
     """One row per topic record: re-delivered copies share (partition, offset).
 
-    Copies are identical rows, so it does not matter which one is kept; the
-    key is uniformly spread, so this shuffle has no hot partition.
+    Copies are identical rows, and ``df`` is a deterministic projection of
+    the records that keeps (partition, offset), so distinct rows are distinct
+    records. ``distinct`` runs as a hash aggregate with map-side combining
+    (``dropDuplicates`` would keep other columns with ``first``, which forces
+    a sort-based aggregate); the key includes (partition, offset), so the
+    shuffle is evenly spread.
     """
-    return df.dropDuplicates(["partition", "offset"])
+    return df.distinct()
 
 
 def with_arrival(df: DataFrame) -> DataFrame:
