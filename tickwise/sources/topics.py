@@ -26,9 +26,22 @@ def _folder_and_glob(path: str) -> tuple[str, str | None]:
     return path, None
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a batch scan that has fewer splits than the cluster has cores.
+
+    Decoding JSON payloads is CPU-bound; a small landed file may be a single
+    Parquet row group, hence a single task. Large inputs already have many
+    splits and are returned untouched, so they never pay this extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Landed topic export (file or folder) as a batch of broker records."""
-    return spark.read.schema(TOPIC_RECORD).parquet(path)
+    return spread_small_input(spark.read.schema(TOPIC_RECORD).parquet(path))
 
 
 def read_topic_stream(spark: SparkSession, path: str,
