@@ -45,8 +45,9 @@ def compact(metrics: DataFrame) -> DataFrame:
 
 def revision_counts(metrics: DataFrame) -> DataFrame:
     """Per stored window: revisions, first and last insert, and how long after
-    the window closed the last revision landed."""
-    last = F.max_by(F.col("window_end"), revision_rank())
+    the window closed the last revision landed (from the window's known end;
+    a revision with a missing end does not hide it)."""
+    last = F.max("window_end")
     return (metrics.where(F.col("window_start").isNotNull())
             .groupBy("coin", "window_start")
             .agg(F.count(F.lit(1)).alias("revisions"),

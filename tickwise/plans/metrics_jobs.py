@@ -97,7 +97,7 @@ DAILY_SUMMARY_LATEST_REVISIONS_SQL = ("WITH latest AS (" + LATEST_WINDOW_REVISIO
 WINDOW_REVISION_COUNTS_SQL = """
 SELECT coin, window_start, count(*) AS revisions, min(inserted_at) AS first_inserted_at,
        max(inserted_at) AS last_inserted_at,
-       (epoch_us(max(inserted_at)) - epoch_us(arg_max(window_end, inserted_at)))::DOUBLE / 1e6
+       (epoch_us(max(inserted_at)) - epoch_us(max(window_end)))::DOUBLE / 1e6
          AS revision_span_s
 FROM metrics_log WHERE window_start IS NOT NULL
 GROUP BY coin, window_start
