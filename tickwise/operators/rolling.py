@@ -33,17 +33,21 @@ def _measures(w: Window, n: int, min_obs: int, price: Column) -> dict[str, Colum
 
 
 def rolling_metrics(ticks: DataFrame, n: int = 5, min_obs: int = 3,
-                    bucket_seconds: int = 60) -> DataFrame:
+                    bucket_seconds: int = 60, drop_copies: bool = False) -> DataFrame:
     """Rolling metrics per tick.
 
-    ``ticks`` needs ``coin, price, broker_ts, partition, offset`` with one row
-    per record and no NULL price. Output adds ``pct_change, rolling_avg,
-    volatility``. ``bucket_seconds`` sets how finely a coin's ticks are split
-    across tasks; results do not depend on it.
+    ``ticks`` needs ``coin, price, broker_ts, partition, offset`` with no NULL
+    price. Output adds ``pct_change, rolling_avg, volatility``.
+    ``bucket_seconds`` sets how finely a coin's ticks are split across tasks;
+    results do not depend on it. With ``drop_copies``, identical copies of a
+    record are removed inside the same shuffle that groups the buckets (the
+    copies land in the same task), so deduplication costs no extra exchange.
     """
     price = F.col("price")
     bucket_us = bucket_seconds * 1_000_000
     t = ticks.withColumn("bucket", F.floor(F.unix_micros("broker_ts") / F.lit(bucket_us)))
+    if drop_copies:
+        t = t.repartition("coin", "bucket").distinct()
     within = Window.partitionBy("coin", "bucket").orderBy(*ORDER)
     t = (t.withColumn("idx", F.row_number().over(within))
           .withColumn("is_tail", F.lead(F.lit(1), n - 1).over(within).isNull())

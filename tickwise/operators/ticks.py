@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.json import as_text, decode_into, decode_object, is_json_object
+from tickwise.functions.json import as_text, decode_into, decode_object
 from tickwise.functions.times import parse_tick_time
 from tickwise.schemas import TICK, TICK_FIELDS
 
@@ -38,9 +38,10 @@ def decode_ticks(records: DataFrame) -> DataFrame:
 
 
 def decode_ticks_with_key(records: DataFrame) -> DataFrame:
-    """As :func:`decode_ticks`, also keeping the raw key and value."""
+    """As :func:`decode_ticks`, also keeping the raw key and value, and
+    ``is_object``: whether the value was one complete JSON object."""
     base = records.select("partition", "offset", F.col("timestamp").alias("broker_ts"), "key", "value")
-    out = decode_into(base, as_text(F.col("value")), TICK)
+    out = decode_into(base, as_text(F.col("value")), TICK, flag="is_object")
     return out.withColumn("ts", parse_tick_time(F.col("timestamp")))
 
 
@@ -67,8 +68,7 @@ def quarantine_reason(decoded: DataFrame) -> Column:
     Expects ``decode_ticks_with_key`` columns (the raw value is needed to tell
     a non-object payload from an object with every field missing).
     """
-    text = as_text(F.col("value"))
-    return (F.when(~is_json_object(text), F.lit("not_json"))
+    return (F.when(~F.col("is_object"), F.lit("not_json"))
             .when(F.col("timestamp").isNull(), F.lit("no_time"))
             .when(F.col("ts").isNull(), F.lit("bad_time"))
             .when(F.col("coin").isNull(), F.lit("no_coin"))

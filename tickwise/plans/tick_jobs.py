@@ -66,23 +66,22 @@ def window_metrics_1d(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def priced_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """Unique ticks with a price, in the shape the rolling operator reads."""
-    ticks = (decode_ticks(price_topic(spark, folder))
-             .where(F.col("price_usd").isNotNull())
-             .select("partition", "offset", "broker_ts", "coin",
-                     F.col("price_usd").alias("price")))
-    return unique_records(ticks)
+    """Ticks with a price, in the shape the rolling operator reads (copies kept;
+    the rolling operator drops them in its own shuffle)."""
+    return (decode_ticks(price_topic(spark, folder))
+            .where(F.col("price_usd").isNotNull())
+            .select("partition", "offset", "broker_ts", "coin", F.col("price_usd").alias("price")))
 
 
 def rolling_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per tick: return, mean of the coin's last five prices, their deviation from three."""
-    return rolling_over(priced_ticks(spark, folder)).select(
+    return rolling_over(priced_ticks(spark, folder), drop_copies=True).select(
         "partition", "offset", "coin", "price", "pct_change", "rolling_avg", "volatility")
 
 
 def tick_pct_change(spark: SparkSession, folder: str) -> DataFrame:
     """Per tick: relative change from the coin's previous price in arrival order."""
-    return rolling_over(priced_ticks(spark, folder)).select(
+    return rolling_over(priced_ticks(spark, folder), drop_copies=True).select(
         "partition", "offset", "coin", "price", "pct_change")
 
 
@@ -110,7 +109,8 @@ def coin_minute_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def coin_feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Every silence of more than 15 minutes between a coin's consecutive ticks."""
-    return reports.feed_gaps(unique_ticks(spark, folder, "coin", "ts"))
+    ticks = decode_ticks(price_topic(spark, folder)).select("coin", "ts")
+    return reports.feed_gaps(ticks)
 
 
 def coin_freshness(spark: SparkSession, folder: str,
