@@ -20,12 +20,17 @@ from tickwise.streaming import consumers, rolling, ticks, windows
 from tickwise.streaming.runner import drain
 
 
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def _price_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return read_topic_stream(spark, table_path(folder, PRICE_TOPIC))
+    # A data folder lands each topic as one file: spread it before decoding.
+    return read_topic_stream(spark, table_path(folder, PRICE_TOPIC), spread=_cores(spark))
 
 
 def _metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return read_topic_stream(spark, table_path(folder, METRICS_TOPIC))
+    return read_topic_stream(spark, table_path(folder, METRICS_TOPIC), spread=_cores(spark))
 
 
 def window_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:

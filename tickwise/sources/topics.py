@@ -45,30 +45,45 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_topic_stream(spark: SparkSession, path: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed topic export as a stream: each new file is a new slice of the topic."""
+                      max_files_per_trigger: int | None = None,
+                      spread: int | None = None) -> DataFrame:
+    """Landed topic export as a stream: each new file is a new slice of the topic.
+
+    ``spread`` round-robins each micro-batch over that many tasks before any
+    decoding, for folders that land few, large files (the file-source
+    counterpart of Kafka's ``minPartitions``).
+    """
     folder, glob = _folder_and_glob(path)
     reader = spark.readStream.schema(TOPIC_RECORD)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream.repartition(spread) if spread else stream
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
-                      starting_offsets: str = "latest") -> DataFrame:
+                      starting_offsets: str = "latest",
+                      min_partitions: int | None = None,
+                      max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Kafka topic as a stream with the same columns as a landed export.
 
-    Needs the Kafka connector on the classpath; offline runs use
+    ``min_partitions`` splits the offset ranges of few topic partitions over
+    more tasks; ``max_offsets_per_trigger`` bounds a micro-batch (and with it
+    the per-coin rows the rolling state function holds at once). Needs the
+    Kafka connector on the classpath; offline runs use
     :func:`read_topic_stream` instead.
     """
-    return (spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", starting_offsets)
-            .load()
-            .select(*[f.name for f in TOPIC_RECORD.fields]))
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return reader.load().select(*[f.name for f in TOPIC_RECORD.fields])
 
 
 def unique_records(df: DataFrame) -> DataFrame:
