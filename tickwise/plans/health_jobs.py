@@ -46,14 +46,15 @@ def health_row_growth(spark: SparkSession, folder: str,
 
 
 def run_health_check(spark: SparkSession, metrics: DataFrame | None,
-                     as_of: dt.datetime = defaults.AS_OF,
+                     as_of: dt.datetime | None = None,
                      summary_name: str = SUMMARY_TABLE_NAME,
                      metrics_name: str = METRICS_TABLE_NAME) -> DataFrame:
     """The scheduled check: existence, then freshness, then growth; raises on failure.
 
-    The report is checkpointed first so the rows raised with are the rows
-    computed, without a second scan.
+    ``as_of`` defaults to now. The report is checkpointed first so the rows
+    raised with are the rows computed, without a second scan.
     """
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
     report = health.gated_report(spark, summary_name, metrics_name, metrics, as_of,
                                  defaults.FRESHNESS_LOOKBACK, defaults.GROWTH_LOOKBACK)
     return health.raise_on_failure(report.checkpoint())
@@ -65,7 +66,7 @@ def health_check_job(spark: SparkSession, folder: str) -> DataFrame:
     :func:`run_health_check`)."""
     register_tables(spark, folder)
     try:
-        return run_health_check(spark, metrics_table(spark, folder))
+        return run_health_check(spark, metrics_table(spark, folder), defaults.AS_OF)
     except health.HealthCheckFailed as failure:
         return failure.report
 

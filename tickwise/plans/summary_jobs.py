@@ -54,22 +54,30 @@ def stage_summary_table(spark: SparkSession, source: DataFrame, purpose: str) ->
     return path
 
 
+def today_utc() -> dt.date:
+    """The current UTC date, the run date of a scheduled daily job."""
+    return dt.datetime.now(dt.timezone.utc).date()
+
+
 def run_daily_job(spark: SparkSession, metrics: DataFrame, table_path: str,
-                  run_date: dt.date = defaults.RUN_DATE) -> DataFrame:
+                  run_date: dt.date | None = None) -> DataFrame:
     """Extract the previous day, roll it up per coin and append it to the table.
 
-    Raises :class:`tickwise.operators.daily.EmptyExtract` before writing when
-    the day has no stored metrics. Returns the appended rows.
+    ``run_date`` defaults to today (UTC), so a scheduled run summarises
+    yesterday; pass a date to backfill. Raises
+    :class:`tickwise.operators.daily.EmptyExtract` before writing when the day
+    has no stored metrics. Returns the appended rows.
     """
-    summary = day_summary(metrics, run_date)
+    summary = day_summary(metrics, run_date or today_utc())
     append_summary(summary, table_path)
     return summary
 
 
 def run_upsert(spark: SparkSession, metrics: DataFrame, table_path: str,
-               run_date: dt.date = defaults.RUN_DATE) -> DataFrame:
-    """Replace the run day's rows in the table with a fresh summary."""
-    summary = day_summary(metrics, run_date)
+               run_date: dt.date | None = None) -> DataFrame:
+    """Replace the run day's rows in the table with a fresh summary (run_date
+    defaults to today, UTC)."""
+    summary = day_summary(metrics, run_date or today_utc())
     replace_days(summary, table_path)
     return summary
 
@@ -82,21 +90,21 @@ def run_backfill(metrics: DataFrame, table_path: str) -> None:
 def daily_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Daily job into a new summary table; returns the appended rows."""
     table_path = new_work_dir(spark, "daily-job") + "/daily_summaries"
-    return run_daily_job(spark, metrics_table(spark, folder), table_path)
+    return run_daily_job(spark, metrics_table(spark, folder), table_path, defaults.RUN_DATE)
 
 
 def daily_summary_load(spark: SparkSession, folder: str) -> DataFrame:
     """Append the run day's summary to (a working copy of) the stored summary
     table and read the whole table back."""
     path = stage_summary_table(spark, summary_table(spark, folder), "summary-load")
-    run_daily_job(spark, metrics_table(spark, folder), path)
+    run_daily_job(spark, metrics_table(spark, folder), path, defaults.RUN_DATE)
     return read_summary_table(spark, path)
 
 
 def daily_summary_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the run day in (a working copy of) the stored summary table."""
     path = stage_summary_table(spark, summary_table(spark, folder), "summary-upsert")
-    run_upsert(spark, metrics_table(spark, folder), path)
+    run_upsert(spark, metrics_table(spark, folder), path, defaults.RUN_DATE)
     return read_summary_table(spark, path)
 
 

@@ -96,3 +96,28 @@ def replace_table_content(spark: SparkSession, name: str, content: DataFrame,
         spark.sql(f"MSCK REPAIR TABLE {name}")
     spark.catalog.refreshTable(name)
     return location
+
+
+def reset_metrics_table(spark: SparkSession, name: str, base_location: str) -> str:
+    """Explicit reset: drop the catalog entry and create the table empty at a new
+    version folder. Data files of the old version are left in place."""
+    location = f"{base_location.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    create_metrics_table(spark, name, location)
+    return location
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],
+                partitions: int = 1) -> None:
+    """Append rows to a database table through Spark's JDBC writer.
+
+    Spark commits per task, so a small result (a day's summary) is written from
+    ``partitions`` tasks, one by default, to keep the append one transaction.
+    Needs the database's JDBC driver on the classpath.
+    """
+    df.coalesce(partitions).write.jdbc(url, table, mode="append", properties=properties)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> DataFrame:
+    """Read a database table through Spark's JDBC reader (filters are pushed to it)."""
+    return spark.read.jdbc(url, table, properties=properties)
