@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query over the same tables."""
+"""Compare a Spark result with a DuckDB query stating the same result over the same tables."""
 
 import datetime as dt
 import math

@@ -17,5 +17,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_metrics_job_matches_reference(spark, sf001, job, sql):
+def test_metrics_job_matches_sql(spark, sf001, job, sql):
     assert_frames_match(job(spark, sf001), duckdb_frame(sf001, sql))
