@@ -34,8 +34,12 @@ def previous_day(metrics: DataFrame, run_date: dt.date) -> DataFrame:
     The bounds are literals, so the filter reaches the Parquet scan.
     """
     start = run_date - dt.timedelta(days=1)
-    return metrics.where((F.col("window_start") >= utc_midnight(start))
-                         & (F.col("window_start") < utc_midnight(run_date)))
+    day = ((F.col("window_start") >= utc_midnight(start))
+           & (F.col("window_start") < utc_midnight(run_date)))
+    if "window_date" in metrics.columns:
+        # Tables partitioned by the UTC date of window_start: read one folder.
+        day = day & (F.col("window_date") == F.lit(start))
+    return metrics.where(day)
 
 
 def extract_columns(metrics: DataFrame) -> DataFrame:

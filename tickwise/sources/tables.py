@@ -20,8 +20,14 @@ SUMMARY_TABLE_NAME = "daily_summaries"
 
 
 def read_metrics_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored window-metrics table (every revision is its own row)."""
-    return spark.read.parquet(path).select(*METRICS_TABLE_FIELDS)
+    """The stored window-metrics table (every revision is its own row).
+
+    A ``window_date`` partition column, when the table has one, is kept so
+    day filters can prune partitions.
+    """
+    df = spark.read.parquet(path)
+    extra = ["window_date"] if "window_date" in df.columns else []
+    return df.select(*METRICS_TABLE_FIELDS, *extra)
 
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:

@@ -49,8 +49,9 @@ def start_metrics_consumer(records: DataFrame, table_path: str, checkpoint: str,
     """Append every metrics-topic message as a row of the metrics table.
 
     Messages are decoded leniently with the window-metric layout; each row
-    gets a surrogate id and its insert time. The table is partitioned by
-    batch, and a retried batch replaces its own partition, so a restart
+    gets a surrogate id and its insert time. The table is partitioned by the
+    UTC date of window_start (so daily jobs read one folder) and then by
+    batch; a retried batch replaces exactly its own partitions, so a restart
     neither skips nor repeats messages; rows are never updated or merged.
     """
     decoded = decode_window_metrics(records.withColumnRenamed("timestamp", "broker_ts"),
@@ -61,9 +62,11 @@ def start_metrics_consumer(records: DataFrame, table_path: str, checkpoint: str,
     def append(batch: DataFrame, batch_id: int) -> None:
         rows = with_surrogate_ids(batch, batch_id).select(
             "partition", "offset", "id", *WINDOW_METRIC_FIELDS,
-            F.current_timestamp().alias("inserted_at"), F.lit(batch_id).cast("long").alias("batch_id"))
+            F.current_timestamp().alias("inserted_at"),
+            utc_date("window_start").alias("window_date"),
+            F.lit(batch_id).cast("long").alias("batch_id"))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(table_path))
+         .partitionBy("window_date", "batch_id").parquet(table_path))
 
     return start(for_each_batch(decoded, append, "append"), checkpoint, trigger)
 
