@@ -9,6 +9,7 @@ every operator downstream is shared.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,3 +145,26 @@ def write_kafka(messages: DataFrame, servers: str, topic: str) -> None:
 def read_topic_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read a topic-shaped folder written by :func:`write_topic_folder`, earliest first."""
     return spark.read.parquet(path)
+
+
+# A topic sink publishes one micro-batch of producer messages (key, value, topic).
+TopicSink = Callable[[DataFrame, int], None]
+
+
+def folder_sink(path: str) -> TopicSink:
+    """Publish to a topic-shaped Parquet folder (repeatable per batch)."""
+    def publish(messages: DataFrame, batch_id: int) -> None:
+        write_topic_folder(messages, path, batch_id)
+    return publish
+
+
+def kafka_sink(servers: str, topic: str) -> TopicSink:
+    """Publish to a Kafka topic (at least once; needs the Kafka connector)."""
+    def publish(messages: DataFrame, batch_id: int) -> None:
+        write_kafka(messages, servers, topic)
+    return publish
+
+
+def as_sink(target: str | TopicSink) -> TopicSink:
+    """A folder path or a ready sink."""
+    return folder_sink(target) if isinstance(target, str) else target

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickwise.operators.ticks import decode_ticks
-from tickwise.sources.topics import as_messages, write_topic_folder
+from tickwise.sources.topics import TopicSink, as_messages, as_sink
 from tickwise.streaming.runner import for_each_batch, start
 
 ROLLING_OUTPUT = ("partition int, offset long, coin string, price double, pct_change double, "
@@ -67,7 +67,7 @@ def rolling_stream(records: DataFrame, n: int = 5, min_obs: int = 3, dedup: bool
         GroupStateTimeout.NoTimeout)
 
 
-def start_rolling_fanout(records: DataFrame, topic_path: str, table_path: str, checkpoint: str,
+def start_rolling_fanout(records: DataFrame, topic: str | TopicSink, table_path: str, checkpoint: str,
                          trigger: dict | None = None, dedup: bool = True) -> StreamingQuery:
     """Legacy job: rolling metrics per tick, each record published without key to
     the rolling topic and appended to the rolling table, in one pass per batch.
@@ -75,12 +75,12 @@ def start_rolling_fanout(records: DataFrame, topic_path: str, table_path: str, c
     Both writes replace the batch's own partition on a retried batch.
     """
     rolling = rolling_stream(records, dedup=dedup)
+    sink = as_sink(topic)
 
     def fan_out(batch: DataFrame, batch_id: int) -> None:
         payload = F.to_json(F.struct("coin", "price", "pct_change", "rolling_avg", "volatility"),
                             {"ignoreNullFields": "false"})
-        write_topic_folder(as_messages(batch.select(payload.alias("v")), ROLLING_TOPIC, None, "v"),
-                           topic_path, batch_id)
+        sink(as_messages(batch.select(payload.alias("v")), ROLLING_TOPIC, None, "v"), batch_id)
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table_path))
 

@@ -12,7 +12,7 @@ from tickwise.operators.daily import utc_date
 from tickwise.operators.snapshots import snapshot_ticks
 from tickwise.operators.ticks import decode_ticks, decode_ticks_with_key, encode_ticks, quarantine
 from tickwise.schemas import TICK_FIELDS
-from tickwise.sources.topics import as_messages, write_topic_folder
+from tickwise.sources.topics import TopicSink, as_messages, as_sink
 from tickwise.streaming.runner import for_each_batch, start
 
 ARCHIVE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
@@ -91,15 +91,16 @@ def start_price_board(spark: SparkSession, records: DataFrame, board_path: str,
     return start(for_each_batch(board, merge, "update"), checkpoint, trigger)
 
 
-def start_snapshot_ingest(responses: DataFrame, topic_path: str, checkpoint: str,
+def start_snapshot_ingest(responses: DataFrame, topic: str | TopicSink, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Landed response files to tick messages: one JSON tick per coin quote of
     each successful response, published without key. A re-landed response
     (same response_id) is dropped with state."""
     ticks = snapshot_ticks(responses.dropDuplicates(["response_id"]))
+    sink = as_sink(topic)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_topic_folder(as_messages(encode_ticks(batch.select(*TICK_FIELDS)), "crypto_prices",
-                                       None, "value"), topic_path, batch_id)
+        sink(as_messages(encode_ticks(batch.select(*TICK_FIELDS)), "crypto_prices", None, "value"),
+             batch_id)
 
     return start(for_each_batch(ticks, publish, "append"), checkpoint, trigger)

@@ -15,7 +15,7 @@ from tickwise.operators.metrics_wire import decode_window_metrics, encode_window
 from tickwise.operators.ticks import decode_ticks
 from tickwise.operators.windows import window_metrics
 from tickwise.schemas import WINDOW_METRIC_FIELDS
-from tickwise.sources.topics import as_messages, write_topic_folder
+from tickwise.sources.topics import TopicSink, as_messages, as_sink
 from tickwise.streaming.runner import for_each_batch, start
 
 METRICS_TOPIC = "crypto_metrics"
@@ -33,21 +33,23 @@ def stream_ticks(records: DataFrame, dedup: bool = True) -> DataFrame:
     return ticks.dropDuplicates(["partition", "offset"]) if dedup else ticks
 
 
-def start_window_updates(records: DataFrame, topic_path: str, checkpoint: str,
+def start_window_updates(records: DataFrame, topic: str | TopicSink, checkpoint: str,
                          size: str = "1 minute", trigger: dict | None = None,
                          dedup: bool = True) -> StreamingQuery:
     """Main job: per-coin window metrics in update mode, each micro-batch
     publishing the windows it changed as messages keyed by coin.
 
     No watermark: a tick of any age revises its window, as the metrics table
-    expects. Each batch lands in its own folder partition, replaced on a
-    retried batch, so messages are neither lost nor repeated.
+    expects. ``topic`` is a topic folder (each batch lands in its own
+    partition, replaced on a retried batch, so messages are neither lost nor
+    repeated) or a sink such as :func:`tickwise.sources.topics.kafka_sink`.
     """
     updates = window_metrics(stream_ticks(records, dedup), size)
+    sink = as_sink(topic)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        messages = as_messages(encode_window_metrics(batch), METRICS_TOPIC, "key_text", "value_text")
-        write_topic_folder(messages, topic_path, batch_id)
+        sink(as_messages(encode_window_metrics(batch), METRICS_TOPIC, "key_text", "value_text"),
+             batch_id)
 
     return start(for_each_batch(updates, publish, "update"), checkpoint, trigger)
 
