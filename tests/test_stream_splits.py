@@ -81,3 +81,28 @@ def test_upsert_and_archive_out_of_order(spark, sf0001):
     log = spark.read.parquet(work + "/log")
     assert log.count() == arch.count()
     assert log.select("id").distinct().count() == log.count()
+
+
+def test_other_streams_split_and_restart(spark, sf0001):
+    table = os.path.join(sf0001, "price_messages.parquet")
+    folder, files = split_topic(spark, table, 4)
+    work = tempfile.mkdtemp(prefix="stream-run-")
+    for chunk, base in ((files[:2], 0), (files[2:], 100)):
+        src = feed(folder, chunk, base)
+        drain(windows.start_console(read_topic_stream(spark, src, 1), work + "/snap", work + "/cp-c"))
+        drain(ticks.start_price_board(spark, read_topic_stream(spark, src, 1), work + "/board",
+                                      work + "/cp-b"))
+        drain(ticks.start_payload_dedup(read_topic_stream(spark, src, 1), work + "/dedup",
+                                        work + "/cp-d"))
+        drain(ticks.start_quarantine(read_topic_stream(spark, src, 1), work + "/quar", work + "/cp-q"))
+    snap = spark.read.parquet(work + "/snap").selectExpr(
+        "coin", "window.start as window_start", "window.end as window_end",
+        "avg_price", "min_price", "max_price", "volatility")
+    assert_frames_match(snap, duckdb_frame(sf0001, tick_jobs.WINDOW_METRICS_10M_SQL))
+    assert_frames_match(ticks.read_board(spark, work + "/board").select(
+        "coin", "ts", "price_usd", "partition", "offset"),
+        duckdb_frame(sf0001, tick_jobs.COIN_LATEST_PRICE_SQL))
+    assert_frames_match(spark.read.parquet(work + "/dedup"),
+                        duckdb_frame(sf0001, tick_jobs.STREAM_TICK_DEDUP_SQL))
+    assert_frames_match(spark.read.parquet(work + "/quar").select("partition", "offset", "reason", "raw"),
+                        duckdb_frame(sf0001, tick_jobs.TICK_QUARANTINE_SQL))

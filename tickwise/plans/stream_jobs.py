@@ -109,7 +109,7 @@ def coin_price_board_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "price-board")
     drain(ticks.start_price_board(spark, _price_stream(spark, folder), work + "/board",
                                   work + "/checkpoint"))
-    return spark.read.schema(ticks.BOARD).parquet(work + "/board").select(
+    return ticks.read_board(spark, work + "/board").select(
         "coin", "ts", "price_usd", "partition", "offset")
 
 

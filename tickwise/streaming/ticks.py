@@ -60,7 +60,8 @@ def start_quarantine(records: DataFrame, table_path: str, checkpoint: str,
 
 
 BOARD = ("coin string, ts timestamp, price_usd double, partition int, offset bigint, "
-         "broker_ts timestamp")
+         "broker_ts timestamp, version bigint")
+BOARD_COLUMNS = ["coin", "ts", "price_usd", "partition", "offset", "broker_ts"]
 
 
 def _latest_per_coin(rows: DataFrame) -> DataFrame:
@@ -70,23 +71,38 @@ def _latest_per_coin(rows: DataFrame) -> DataFrame:
             .select("coin", "b.ts", "b.price_usd", "b.partition", "b.offset", "b.broker_ts"))
 
 
+def read_board(spark: SparkSession, board_path: str, before: int | None = None) -> DataFrame:
+    """The newest board snapshot (optionally the newest one older than ``before``)."""
+    versions = spark.read.schema(BOARD).parquet(board_path)
+    if before is not None:
+        versions = versions.where(F.col("version") < before)
+    newest = versions.agg(F.max("version")).first()[0]
+    if newest is None:
+        return versions.where(F.lit(False)).select(*BOARD_COLUMNS)
+    return versions.where(F.col("version") == newest).select(*BOARD_COLUMNS)
+
+
 def start_price_board(spark: SparkSession, records: DataFrame, board_path: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Keep each coin's most recent priced tick (by event time) up to date.
 
-    A streaming ``max_by`` per coin in update mode; each batch's changed coins
-    are merged into the board, which holds one row per coin, so the board is
-    the same whatever the micro-batch split.
+    A streaming ``max_by`` per coin in update mode; each batch merges its
+    changed coins into the previous board snapshot and writes the result as
+    snapshot ``version = batch_id``. Earlier snapshots are never touched, so a
+    batch re-run after a failure merges from the same snapshot and replaces
+    only its own; the board is the same whatever the micro-batch split.
     """
     ticks = decode_ticks(records).select("partition", "offset", "broker_ts", "coin", "ts", "price_usd")
     board = _latest_per_coin(ticks.where(F.col("coin").isNotNull() & F.col("ts").isNotNull()
                                          & F.col("price_usd").isNotNull()))
-    spark.createDataFrame([], BOARD).write.mode("append").parquet(board_path)
+    spark.createDataFrame([], BOARD).write.mode("append").partitionBy("version").parquet(board_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = spark.read.schema(BOARD).parquet(board_path)
-        merged = _latest_per_coin(current.unionByName(batch.select(*current.columns)))
-        merged.checkpoint().write.mode("overwrite").parquet(board_path)
+        current = read_board(spark, board_path, before=batch_id)
+        merged = _latest_per_coin(current.unionByName(batch.select(*BOARD_COLUMNS)))
+        (merged.withColumn("version", F.lit(batch_id).cast("long")).coalesce(1).write
+         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("version").parquet(board_path))
 
     return start(for_each_batch(board, merge, "update"), checkpoint, trigger)
 
