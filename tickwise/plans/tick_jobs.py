@@ -27,9 +27,19 @@ from tickwise.sources.topics import (as_messages, read_topic_folder, unique_reco
                                      write_topic_folder)
 
 
+def unique_raw_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per tick-topic record, copies dropped on the raw bytes.
+
+    Used where decoded doubles must come out bit for bit: grouping on decoded
+    doubles would fold -0.0 into 0.0.
+    """
+    return unique_records(price_topic(spark, folder).select("partition", "offset", "timestamp",
+                                                            "value"))
+
+
 def tick_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Every tick-topic record decoded into typed tick fields and event time."""
-    return unique_records(decode_ticks(price_topic(spark, folder)))
+    return decode_ticks(unique_raw_records(spark, folder))
 
 
 def timed_ticks(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,7 +182,7 @@ def tick_publish_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every decoded tick as a JSON message on a topic folder, then read the
     topic back from its earliest offset and decode it again."""
     topic_path = new_work_dir(spark, "tick-replay") + "/crypto_prices"
-    ticks = unique_records(decode_ticks(price_topic(spark, folder))).select(*TICK_FIELDS)
+    ticks = decode_ticks(unique_raw_records(spark, folder)).select(*TICK_FIELDS)
     messages = as_messages(encode_ticks(ticks), "crypto_prices", None, "value")
     write_topic_folder(messages, topic_path, batch_id=0)
     return decode_tick_messages(read_topic_folder(spark, topic_path))
