@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.json import as_text, decode_into, decode_object, is_json_object
+from tickwise.functions.json import as_text, decode_into, is_json_object
 from tickwise.schemas import WINDOW_METRIC_FIELDS, WINDOW_METRIC_WIRE
 
 # Millisecond ISO times with zone, the metrics topic's time format.
@@ -26,18 +26,6 @@ def encode_window_metrics(metrics: DataFrame) -> DataFrame:
     return metrics.select(F.col("coin").alias("key_text"), value.alias("value_text"))
 
 
-def window_metric_struct(value: Column) -> Column:
-    """Decode a binary message value leniently into the typed window metric."""
-    wire = decode_object(as_text(value), WINDOW_METRIC_WIRE)
-    fields = []
-    for name in WINDOW_METRIC_FIELDS:
-        c = wire.getField(name)
-        if name in ("window_start", "window_end"):
-            c = c.try_cast("timestamp")
-        fields.append(c.alias(name))
-    return F.struct(*fields)
-
-
 def decode_window_metrics(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Metrics-topic records decoded with the window-metric layout.
 

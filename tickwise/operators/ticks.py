@@ -11,19 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.json import as_text, decode_into, decode_object
+from tickwise.functions.json import as_text, decode_into
 from tickwise.functions.times import parse_tick_time
 from tickwise.schemas import TICK, TICK_FIELDS
 
-# Tick fields and event time, as the decoders return them.
-TICK_COLUMNS = TICK_FIELDS + ["ts"]
-
-
-def tick_struct(value: Column) -> Column:
-    """The tick payload of a binary message value, decoded leniently."""
-    return decode_object(as_text(value), TICK)
-
-
 def decode_ticks(records: DataFrame) -> DataFrame:
     """Tick-topic records as typed ticks, keeping the record's position.
 
@@ -57,11 +48,6 @@ def decode_tick_messages(messages: DataFrame) -> DataFrame:
     return decode_into(messages.select("value"), as_text(F.col("value")), TICK).drop("value")
 
 
-# Reasons a tick record cannot feed the metric jobs, in the order they are
-# tested; the first that applies is reported.
-QUARANTINE_REASONS = ["not_json", "no_time", "bad_time", "no_coin", "no_price"]
-
-
 def quarantine_reason(decoded: DataFrame) -> Column:
     """The first reason a decoded tick is unusable, or NULL when it is usable.
 

@@ -102,9 +102,12 @@ def daily_summary_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_summary_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the run day in (a working copy of) the stored summary table."""
+    """Replace the run day in (a working copy of) the stored summary table, twice,
+    showing that a rerun leaves one row per coin for the day."""
     path = stage_summary_table(spark, summary_table(spark, folder), "summary-upsert")
-    run_upsert(spark, metrics_table(spark, folder), path, defaults.RUN_DATE)
+    metrics = metrics_table(spark, folder)
+    run_upsert(spark, metrics, path, defaults.RUN_DATE)
+    run_upsert(spark, metrics, path, defaults.RUN_DATE)
     return read_summary_table(spark, path)
 
 

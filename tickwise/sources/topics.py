@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 from tickwise.schemas import TOPIC_RECORD
 
-# Arrival order of topic records: broker time, then partition, then offset.
-ARRIVAL_ORDER = ("broker_ts", "partition", "offset")
-
-
 def _folder_and_glob(path: str) -> tuple[str, str | None]:
     """A file path is streamed as its folder filtered to that file's name."""
     if path.endswith(".parquet") and not os.path.isdir(path):
@@ -100,11 +96,6 @@ def unique_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def with_arrival(df: DataFrame) -> DataFrame:
-    """Name the broker time ``broker_ts`` so arrival order reads uniformly."""
-    return df.withColumnRenamed("timestamp", "broker_ts")
-
-
 def as_messages(df: DataFrame, topic: str, key: str | None, value: str) -> DataFrame:
     """Shape rows as producer messages: binary key (or NULL), binary value, topic."""
     key_col = F.encode(F.col(key), "UTF-8") if key else F.lit(None).cast("binary")
