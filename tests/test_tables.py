@@ -47,3 +47,10 @@ def test_reset_creates_an_empty_table_without_deleting_files(spark, tmp_path):
     reset_metrics_table(spark, "metrics_reset_test", base)
     assert spark.table("metrics_reset_test").count() == 0
     assert any(f.endswith(".parquet") for f in os.listdir(base + "/initial"))
+
+
+def test_scale_conf_sizes_shuffles():
+    from tickwise.session import scale_conf
+    assert scale_conf(0, 8)["spark.sql.shuffle.partitions"] == "8"
+    big = int(scale_conf(6 * 2 ** 40, 4000)["spark.sql.shuffle.partitions"])
+    assert big == 6 * 2 ** 40 // (256 * 2 ** 20)

@@ -27,8 +27,30 @@ RECOMMENDED_CONF = {
     # memory; RocksDB keeps it on local disk with checkpointed snapshots.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Commit only the changes of each micro-batch instead of full snapshots.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Target bytes per shuffle partition before adaptive coalescing.
+SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_conf(shuffled_bytes: int, cores: int) -> dict[str, str]:
+    """Shuffle settings for a job that shuffles about ``shuffled_bytes``.
+
+    Starts with enough partitions that each holds about 256 MB (never fewer
+    than the cores), and lets adaptive execution coalesce small ones and split
+    skewed ones at run time. Decoded ticks are narrow (about 60 bytes), so a
+    100 TB topic of ~1 KB records shuffles roughly 6 TB after decoding.
+    """
+    partitions = max(cores, -(-shuffled_bytes // SHUFFLE_PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SHUFFLE_PARTITION_BYTES // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
+
 
 def build_session(app_name: str = "tickwise", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
