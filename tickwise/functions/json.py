@@ -11,6 +11,10 @@ and these helpers close them without leaving built-in expressions:
   :func:`strict_string` keeps only real JSON strings.
 * A double field accepts the quoted words NaN and Infinity; :func:`strict_double`
   drops them.
+
+:func:`decode_into` is the DataFrame-level decoder used by the jobs: one
+parse per row, fields emitted as columns. :func:`decode_object` is the same
+rule set as a single column expression, for use inside higher-order functions.
 """
 
 from __future__ import annotations
@@ -66,7 +70,8 @@ def strict_string(decoded: Column, text: Column, field: str) -> Column:
 
 
 def strict_double(decoded: Column) -> Column:
-    """A double field with NaN and infinities (only reachable from quoted words) removed."""
+    """A double field without NaN or infinities (which come from quoted words or
+    from numbers beyond the double range)."""
     return F.when(
         decoded.isNull() | F.isnan(decoded)
         | (decoded == F.lit(float("inf"))) | (decoded == F.lit(float("-inf"))),
