@@ -65,3 +65,26 @@ def test_worked_example(spark):
     z = [res[1], res[5]]
     assert [r.pct_change for r in z] == [None, None]
     assert [r.rolling_avg for r in z] == [0.0, 2.5]
+
+
+@pytest.mark.parametrize("bucket_seconds", [1, 60, 3600, 10 ** 6])
+def test_feed_gaps_equal_brute_force(spark, bucket_seconds):
+    from tickwise.operators.reports import feed_gaps
+    rnd = random.Random(3)
+    base = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    rows, t = [], 0
+    for i in range(800):
+        t += rnd.choice([1, 5, 60, 600, 901, 2000, 0])   # repeats, short steps and long silences
+        rows.append((rnd.choice(["hot", "hot", "b", None]), base + dt.timedelta(seconds=t)))
+    rows.append(("c", None))
+    df = spark.createDataFrame(rows, "coin string, ts timestamp")
+    got = sorted((r.coin, r.gap_start, r.gap_end, r.gap_s)
+                 for r in feed_gaps(df, bucket_seconds=bucket_seconds).collect())
+    want = []
+    for coin in {"hot", "b"}:
+        times = sorted({ts for c, ts in rows if c == coin and ts is not None})
+        for a, b in zip(times, times[1:]):
+            if (b - a).total_seconds() > 900:
+                want.append((coin, a, b, (b - a).total_seconds()))
+    norm = [(c, a.timestamp(), b.timestamp(), s) for c, a, b, s in got]
+    assert sorted(norm) == sorted((c, a.timestamp(), b.timestamp(), s) for c, a, b, s in want)
