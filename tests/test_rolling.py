@@ -88,3 +88,19 @@ def test_feed_gaps_equal_brute_force(spark, bucket_seconds):
                 want.append((coin, a, b, (b - a).total_seconds()))
     norm = [(c, a.timestamp(), b.timestamp(), s) for c, a, b, s in got]
     assert sorted(norm) == sorted((c, a.timestamp(), b.timestamp(), s) for c, a, b, s in want)
+
+
+def test_hot_coin_is_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+    # made-up ticks: one coin carries a third of 30,000 rows over one day
+    base = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    df = (spark.range(30_000)
+          .select(F.when(F.col("id") % 3 == 0, F.lit("hot"))
+                   .otherwise(F.concat(F.lit("c"), (F.col("id") % 50).cast("string"))).alias("coin"),
+                  (F.col("id") % 97).cast("double").alias("price"),
+                  (F.lit(base) + F.make_interval(secs=F.col("id") * 2)).alias("broker_ts"),
+                  F.lit(0).alias("partition"), F.col("id").alias("offset")))
+    out = rolling_metrics(df, drop_copies=True).withColumn("task", F.spark_partition_id())
+    hot_tasks = out.where("coin = 'hot'").select("task").distinct().count()
+    assert hot_tasks > 1
+    assert out.count() == 30_000
