@@ -54,3 +54,23 @@ def test_other_streams_run(spark, sf001):
     snap = s.snapshot_ingest_stream(spark, sf001)
     assert snap.count() == duckdb_frame(sf001, "WITH " + topic_jobs._SNAPSHOT_TICKS_SQL
                                         + " SELECT count(*) AS n FROM snap").n[0]
+
+
+def test_long_running_trigger(spark, sf0001):
+    import os
+    import tempfile
+
+    from tickwise.sources.topics import read_topic_stream
+    from tickwise.streaming import windows
+    from tickwise.streaming.runner import CONTINUOUS_MICRO_BATCHES
+
+    work = tempfile.mkdtemp(prefix="long-run-")
+    stream = read_topic_stream(spark, os.path.join(sf0001, "price_messages.parquet"))
+    query = windows.start_window_updates(stream, work + "/topic", work + "/cp",
+                                         trigger=CONTINUOUS_MICRO_BATCHES)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_frames_match(windows.last_published(spark, work + "/topic"),
+                        duckdb_frame(sf0001, tick_jobs.METRICS_ENVELOPE_SQL))

@@ -15,11 +15,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 AVAILABLE_NOW = {"availableNow": True}
 
+# Spark's default trigger: a new micro-batch as soon as the previous one ends,
+# running until the query is stopped.
+CONTINUOUS_MICRO_BATCHES: dict = {}
+
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
           name: str | None = None) -> StreamingQuery:
-    """Start ``writer`` with its checkpoint folder and trigger."""
-    w = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW))
+    """Start ``writer`` with its checkpoint folder and trigger (default: drain
+    what is available and stop; ``CONTINUOUS_MICRO_BATCHES`` runs until stopped)."""
+    w = writer.option("checkpointLocation", checkpoint)
+    if trigger is None:
+        w = w.trigger(**AVAILABLE_NOW)
+    elif trigger:
+        w = w.trigger(**trigger)
     if name:
         w = w.queryName(name)
     return w.start()
