@@ -72,9 +72,10 @@ def rolling_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
 def metrics_consumer_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Metrics topic appended to a metrics table with surrogate ids and insert times."""
     work = new_work_dir(spark, "metrics-consumer")
+    name = "metrics_log_" + work.rsplit("-", 1)[-1]
     drain(consumers.start_metrics_consumer(_metrics_stream(spark, folder), work + "/metrics_log",
-                                           work + "/checkpoint"))
-    return spark.read.parquet(work + "/metrics_log").select(
+                                           work + "/checkpoint", table_name=name))
+    return spark.table(name).select(
         "partition", "offset", "id", *WINDOW_METRIC_FIELDS, "inserted_at")
 
 

@@ -44,8 +44,23 @@ def with_surrogate_ids(batch: DataFrame, batch_id: int, partitions: int = 64) ->
     return ordered.withColumn("id", base + pid * F.lit(1 << _ROW_BITS) + row_in_part)
 
 
+# The consumed metrics table: record position, the metrics table's columns,
+# and the partition columns (UTC date of window_start, then batch).
+CONSUMED_TABLE_DDL = ("`partition` INT, `offset` BIGINT, id BIGINT, coin STRING, "
+                      "window_start TIMESTAMP, window_end TIMESTAMP, avg_price DOUBLE, "
+                      "min_price DOUBLE, max_price DOUBLE, volatility DOUBLE, "
+                      "inserted_at TIMESTAMP, window_date DATE, batch_id BIGINT")
+
+
+def create_consumed_table(spark: SparkSession, name: str, table_path: str) -> None:
+    """Create the consumed metrics table in the catalog if it is absent."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({CONSUMED_TABLE_DDL}) USING parquet "
+              f"PARTITIONED BY (window_date, batch_id) LOCATION '{table_path}'")
+
+
 def start_metrics_consumer(records: DataFrame, table_path: str, checkpoint: str,
-                           trigger: dict | None = None, dedup: bool = True) -> StreamingQuery:
+                           trigger: dict | None = None, dedup: bool = True,
+                           table_name: str | None = None) -> StreamingQuery:
     """Append every metrics-topic message as a row of the metrics table.
 
     Messages are decoded leniently with the window-metric layout; each row
@@ -53,7 +68,12 @@ def start_metrics_consumer(records: DataFrame, table_path: str, checkpoint: str,
     UTC date of window_start (so daily jobs read one folder) and then by
     batch; a retried batch replaces exactly its own partitions, so a restart
     neither skips nor repeats messages; rows are never updated or merged.
+    With ``table_name`` the table is created in the catalog if absent and rows
+    are inserted through it, so the catalog knows every new partition.
     """
+    spark = records.sparkSession
+    if table_name:
+        create_consumed_table(spark, table_name, table_path)
     decoded = decode_window_metrics(records.withColumnRenamed("timestamp", "broker_ts"),
                                     keep=("partition", "offset", "broker_ts"))
     if dedup:
@@ -65,8 +85,11 @@ def start_metrics_consumer(records: DataFrame, table_path: str, checkpoint: str,
             F.current_timestamp().alias("inserted_at"),
             utc_date("window_start").alias("window_date"),
             F.lit(batch_id).cast("long").alias("batch_id"))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("window_date", "batch_id").parquet(table_path))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        if table_name:
+            writer.insertInto(table_name, overwrite=True)
+        else:
+            writer.partitionBy("window_date", "batch_id").parquet(table_path)
 
     return start(for_each_batch(decoded, append, "append"), checkpoint, trigger)
 
