@@ -21,21 +21,36 @@ from tickwise.streaming.runner import for_each_batch, start
 METRICS_TOPIC = "crypto_metrics"
 
 
-def stream_ticks(records: DataFrame, dedup: bool = True) -> DataFrame:
+def drop_copies(ticks: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Drop re-delivered copies of a record (same partition and offset) on a stream.
+
+    Without ``horizon`` every (partition, offset) seen stays in state, which is
+    exact whatever the order of arrival. With a ``horizon`` such as
+    ``"1 day"`` the state is evicted once the broker time moves that far past a
+    record; copies must then arrive within the horizon, and records whose
+    broker time is older than the horizon behind the newest one are dropped.
+    """
+    if horizon is None:
+        return ticks.dropDuplicates(["partition", "offset"])
+    return (ticks.withWatermark("broker_ts", horizon)
+            .dropDuplicatesWithinWatermark(["partition", "offset"]))
+
+
+def stream_ticks(records: DataFrame, dedup: bool = True,
+                 dedup_horizon: str | None = None) -> DataFrame:
     """Decoded ticks with an event time, from a stream of tick-topic records.
 
-    With ``dedup`` the (partition, offset) of every record is kept in state so
-    a re-delivered copy is dropped; a live Kafka topic never repeats an offset
-    and can skip it.
+    With ``dedup`` a re-delivered copy is dropped (see :func:`drop_copies`);
+    a live Kafka topic never repeats an offset and can skip it.
     """
     ticks = (decode_ticks(records).where(F.col("ts").isNotNull())
              .select("partition", "offset", "broker_ts", "coin", "price_usd", "ts"))
-    return ticks.dropDuplicates(["partition", "offset"]) if dedup else ticks
+    return drop_copies(ticks, dedup_horizon) if dedup else ticks
 
 
 def start_window_updates(records: DataFrame, topic: str | TopicSink, checkpoint: str,
                          size: str = "1 minute", trigger: dict | None = None,
-                         dedup: bool = True) -> StreamingQuery:
+                         dedup: bool = True, dedup_horizon: str | None = None) -> StreamingQuery:
     """Main job: per-coin window metrics in update mode, each micro-batch
     publishing the windows it changed as messages keyed by coin.
 
@@ -44,7 +59,7 @@ def start_window_updates(records: DataFrame, topic: str | TopicSink, checkpoint:
     partition, replaced on a retried batch, so messages are neither lost nor
     repeated) or a sink such as :func:`tickwise.sources.topics.kafka_sink`.
     """
-    updates = window_metrics(stream_ticks(records, dedup), size)
+    updates = window_metrics(stream_ticks(records, dedup, dedup_horizon), size)
     sink = as_sink(topic)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
