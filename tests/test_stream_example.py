@@ -76,3 +76,16 @@ def test_update_mode_lateness_watermark_restart(spark):
     # The 2-minute watermark closes 00:00 and 00:01 before the late ticks come;
     # 00:10 is still open at the end.
     assert closed == {"00:00": (15.0, 10.0, 20.0, 7.071068), "00:01": (30.0, 30.0, 30.0, None)}
+
+
+def test_console_sink_runs_in_complete_mode(spark):
+    # Spark's console sink prints from the JVM, outside pytest's capture;
+    # the query's progress shows what it consumed.
+    folder = tempfile.mkdtemp(prefix="console-")
+    work = tempfile.mkdtemp(prefix="console-run-")
+    write_batch(spark, folder, 0, BATCHES[0] + BATCHES[1])
+    stream = read_topic_stream(spark, os.path.join(folder, "source"))
+    query = windows.start_console(stream, None, work + "/cp")
+    drain(query)
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 3
+    assert "Console" in query.recentProgress[0]["sink"]["description"]

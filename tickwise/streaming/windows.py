@@ -87,6 +87,10 @@ def start_console(records: DataFrame, snapshot_path: str | None, checkpoint: str
     untruncated every micro-batch. With ``snapshot_path`` the latest complete
     result is also kept as Parquet (overwritten each batch)."""
     result = window_metrics(stream_ticks(records, dedup), size, keep_window_struct=True)
+    if snapshot_path is None:
+        writer = (result.writeStream.outputMode("complete").format("console")
+                  .option("truncate", "false").option("numRows", str(rows_shown)))
+        return start(writer, checkpoint, trigger)
 
     def show(batch: DataFrame, batch_id: int) -> None:
         print(f"-------- batch {batch_id} --------")
