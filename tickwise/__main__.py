@@ -37,6 +37,7 @@ def jobs() -> dict[str, Callable]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write its result."""
     parser = argparse.ArgumentParser(prog="tickwise", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?")

@@ -1,0 +1 @@
+"""Column-level helpers: strict JSON decoding and tick time handling."""

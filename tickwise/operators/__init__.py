@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame steps shared by batch jobs and streams."""

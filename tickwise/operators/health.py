@@ -50,6 +50,7 @@ def activity_counts(table: DataFrame, as_of: dt.datetime, fresh_lookback: dt.tim
 
 
 def check_row(name: str, observed: Column, status: Column | None = None) -> list[Column]:
+    """Columns of one check row; the status defaults to pass when observed is above 0."""
     return [F.lit(name).alias("check"),
             (status if status is not None else _status(observed)).alias("status"),
             observed.cast("long").alias("observed")]

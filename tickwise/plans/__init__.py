@@ -1,0 +1 @@
+"""Jobs over a data folder: each takes (spark, folder) and returns a lazy DataFrame."""

@@ -31,20 +31,25 @@ def table_path(folder: str, name: str) -> str:
 
 
 def price_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed tick topic of a data folder."""
     return read_topic(spark, table_path(folder, PRICE_TOPIC))
 
 
 def metrics_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed metrics topic of a data folder."""
     return read_topic(spark, table_path(folder, METRICS_TOPIC))
 
 
 def responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed poll responses of a data folder."""
     return read_responses(spark, table_path(folder, RESPONSES))
 
 
 def metrics_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored metrics table of a data folder."""
     return read_metrics_table(spark, table_path(folder, METRICS_TABLE))
 
 
 def summary_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored daily summary table of a data folder."""
     return read_summary_table(spark, table_path(folder, SUMMARY_TABLE))

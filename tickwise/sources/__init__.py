@@ -1,0 +1 @@
+"""Reading and writing topics, tables and CSV exports."""

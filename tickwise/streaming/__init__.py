@@ -1,0 +1 @@
+"""Structured Streaming jobs: sources, stateful operators and repeatable sinks."""
