@@ -46,6 +46,8 @@ def scale_conf(shuffled_bytes: int, cores: int) -> dict[str, str]:
     """
     partitions = max(cores, -(-shuffled_bytes // SHUFFLE_PARTITION_BYTES))
     return {
+        # Input splits of this size decode to well under the shuffle target.
+        "spark.sql.files.maxPartitionBytes": str(SHUFFLE_PARTITION_BYTES),
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SHUFFLE_PARTITION_BYTES // 2),
