@@ -54,3 +54,24 @@ def test_scale_conf_sizes_shuffles():
     assert scale_conf(0, 8)["spark.sql.shuffle.partitions"] == "8"
     big = int(scale_conf(6 * 2 ** 40, 4000)["spark.sql.shuffle.partitions"])
     assert big == 6 * 2 ** 40 // (256 * 2 ** 20)
+
+
+def test_latest_revision_ties_and_revision_span(spark):
+    from tickwise.operators.revisions import latest_revisions, revision_counts
+    t0 = dt.datetime(2025, 6, 1, 0, 0, tzinfo=UTC)
+    m = dt.timedelta(minutes=1)
+    rows = [
+        (7, "a", t0, t0 + m, 1.0, 1.0, 1.0, None, t0 + 2 * m),
+        (8, "a", t0, t0 + m, 2.0, 2.0, 2.0, None, t0 + 2 * m),    # same insert time: larger id wins
+        (3, "a", t0, t0 + m, 3.0, 3.0, 3.0, None, None),           # no insert time: earliest
+        (9, "b", t0, None, 4.0, 4.0, 4.0, None, t0 + 3 * m),       # a revision without its end
+        (10, "b", t0, t0 + m, 5.0, 5.0, 5.0, None, t0 + 90 * dt.timedelta(seconds=1)),
+    ]
+    df = spark.createDataFrame(rows, "id bigint, coin string, window_start timestamp, "
+                                     "window_end timestamp, avg_price double, min_price double, "
+                                     "max_price double, volatility double, inserted_at timestamp")
+    assert sorted(r.id for r in latest_revisions(df).collect()) == [8, 9]
+    counts = {r.coin: r for r in revision_counts(df).collect()}
+    assert counts["a"].revisions == 3 and counts["a"].revision_span_s == 60.0
+    # the window's known end is used even though the latest revision lacks it
+    assert counts["b"].revisions == 2 and counts["b"].revision_span_s == 120.0
