@@ -67,3 +67,32 @@ def test_gating_when_a_table_is_missing(spark, sf001):
     assert rows["summary_table_exists"] == ("fail", 0)
     assert rows["metrics_freshness"] == ("skipped", None)
     assert rows["metrics_row_growth"] == ("skipped", None)
+
+
+def _summary(spark, rows):
+    return spark.createDataFrame(rows, "coin string, summary_date date, avg_price double, "
+                                       "min_price double, max_price double, "
+                                       "avg_volatility double, number_of_windows bigint")
+
+
+def test_compare_statuses_and_duplicate_days(spark):
+    d1, d2 = dt.date(2025, 6, 1), dt.date(2025, 6, 2)
+    stored = _summary(spark, [
+        ("a", d1, 10.0, 9.0, 11.0, None, 5),
+        ("a", d1, 10.0, 9.0, 11.0, None, 5),            # identical rerun copy
+        ("b", d1, 20.0, 19.0, 21.0, 1.0, 3),
+        ("b", d1, 25.0, 19.0, 21.0, 1.0, 4),            # most windows wins
+        ("c", d1, 1.0, 1.0, 1.0, None, 1),              # not in the fresh rollup
+    ])
+    fresh = _summary(spark, [
+        ("a", d1, 10.0 * (1 + 1e-12), 9.0, 11.0, None, 5),   # equal within 1e-9
+        ("b", d1, 25.0, 19.0, 21.0, 2.0, 4),                 # volatility differs
+        ("d", d2, 3.0, 3.0, 3.0, None, 2),                   # not stored
+    ])
+    got = {(r.coin, r.summary_date): (r.status, r.stored_windows, r.fresh_windows)
+           for r in daily.compare_summaries(stored, fresh).collect()}
+    assert got == {("a", d1): ("same", 5, 5), ("b", d1): ("differs", 4, 4),
+                   ("c", d1): ("extra", 1, None), ("d", d2): ("missing", None, 2)}
+    dups = {r.coin: (r.copies, r.distinct_versions, r.agree)
+            for r in daily.duplicate_days(stored).collect()}
+    assert dups == {"a": (2, 1, True), "b": (2, 2, False)}
