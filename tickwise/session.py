@@ -8,6 +8,7 @@ loss of an executor.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -81,7 +82,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root and sc.master.startswith("local"):
+    if not root and re.fullmatch(r"local(\[.*\])?", sc.master):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tickwise-local-"))
         root = sc.getCheckpointDir()
     if not root:
