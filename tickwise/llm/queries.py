@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontamination, host_rules, line_dedup
+from tickwise.llm import decontamination, host_rules, line_dedup, packing, token_files
+from tickwise.session import new_work_dir
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,3 +37,16 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     items = F.array_sort(F.transform("items", lambda x: x.cast("string")))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), "contaminated")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences of 4096 ids."""
+    return packing.pack(documents(spark, folder))
+
+
+def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids as binary files and describe what the files hold."""
+    path = new_work_dir(spark, "tokens")
+    token_files.write_tokens(documents(spark, folder), path)
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
