@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontamination, host_rules, line_dedup, packing, token_files
+from tickwise.llm import decontamination, host_rules, line_dedup, packing, personal_data, token_files
 from tickwise.session import new_work_dir
 
 
@@ -50,3 +50,18 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_tokens(documents(spark, folder), path)
     return token_files.read_tokens(spark, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds mail addresses, IP addresses, card and phone numbers.
+
+    The counts and the hash cover identifiers written plainly; ``spans`` also has disguised ones.
+    """
+    def text_of(spans):
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    found = personal_data.find_personal_data(documents(spark, folder)).withColumn("plain", F.filter("spans", lambda x: ~x["disguised"]))
+    kinds = F.transform("plain", lambda x: x["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(text_of("plain"), 256).alias("base_sha256"), text_of("spans").alias("spans"))
