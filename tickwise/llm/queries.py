@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontamination, host_rules, line_dedup, packing, personal_data, token_files
+from tickwise.llm import (decontamination, host_rules, line_dedup, packing, personal_data, quality_model, token_files,
+                          url_templates)
 from tickwise.session import new_work_dir
 
 
@@ -65,3 +66,17 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
               for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(text_of("plain"), 256).alias("base_sha256"), text_of("spans").alias("spans"))
+
+
+#: Which sites the page table is wanted from: a rule holds for its host, all subdomains and every path it begins.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to allow or block by their URL alone."""
+    return url_templates.judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), URL_RULES)
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How good and how harmful each document is likely to be, learned from the labelled ones."""
+    return quality_model.rate_documents(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
