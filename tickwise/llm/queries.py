@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import (decontamination, host_rules, line_dedup, packing, personal_data, quality_model, token_files,
-                          url_templates)
+from tickwise.llm import (decontamination, host_rules, line_dedup, ngram_join, packing, personal_data, quality_model,
+                          token_files, url_templates)
 from tickwise.session import new_work_dir
 
 
@@ -80,3 +80,8 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How good and how harmful each document is likely to be, learned from the labelled ones."""
     return quality_model.rate_documents(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near copies of each other: one group id per document."""
+    return ngram_join.similar_groups(documents(spark, folder))
