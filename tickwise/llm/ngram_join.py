@@ -1,8 +1,8 @@
 """Finds documents whose sets of word n-grams are similar, exactly, by prefix filtering.
 
 Two sets with a Jaccard similarity of 0.8 must share a shingle among the first
-fifth of each, in any order common to all documents. The order here puts shingles
-with rare words first, so few documents meet. Pairs that meet must also pass
+fifth of each, in any order common to all documents. The order here puts rare
+shingles first, by counts over all documents, so few documents meet. Pairs that meet must also pass
 bounds on their sizes (length filter), on what can still follow the shared
 shingle (positional filter) and on how their shingles spread over hash ranges
 (suffix filter). What is left is compared once, by the texts.
@@ -26,43 +26,65 @@ from tickwise.llm.components import connected_components
 from tickwise.llm.words import Words, mix, shingle_hashes, slices, split_words
 from tickwise.session import new_work_dir
 
-#: Size of the table of word counts that orders shingles; it does not grow with the documents.
-COUNTERS = 1 << 18
+#: Size of the table of shingle counts that orders shingles; it does not grow with the documents.
+COUNTERS = 1 << 21
+_CHUNK = 1 << 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(COUNTERS, np.int64)
+def _counter_of(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _count_shingles(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                shingles, whole = shingle_hashes(split_words(part.column("text"), lower=True), size)
+                counts += np.bincount(_counter_of(shingles[whole]), minlength=COUNTERS)
+        # A task's share is clipped to a byte: what is frequent shows in many tasks.
+        chunks = np.minimum(counts, 255).astype(np.uint8).reshape(-1, _CHUNK)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(chunks)), pa.int64()), pa.array([x.tobytes() for x in chunks])],
+                                         names=["chunk", "counts"])
+
+    return run
+
+
+def _add_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
     for batch in batches:
-        for part in slices(batch, "text"):
-            hashes = split_words(part.column("text"), lower=True).hashes
-            counts += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counter", "n"])
+        for chunk, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts").to_pylist()):
+            sums.setdefault(chunk, np.zeros(_CHUNK, np.int64))[:] += np.frombuffer(counts, np.uint8)
+    yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int64()), pa.array([x.tobytes() for x in sums.values()], pa.binary())],
+                                     names=["chunk", "counts"])
 
 
-def word_ranks(rows: DataFrame) -> np.ndarray:
-    """How frequent the words behind each counter are in all documents, on a logarithmic scale of 0 to 255."""
-    counts = rows.select("text").mapInArrow(_count_words, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
-    found = counts.toPandas()
-    ranks = np.zeros(COUNTERS, np.uint8)
-    ranks[found["counter"].to_numpy(np.int64)] = np.minimum(255, 6 * np.log2(found["n"].to_numpy(np.float64) + 1)).astype(np.uint8)
-    return ranks
+def shingle_ranks(rows: DataFrame, size: int) -> np.ndarray:
+    """How frequent the shingles behind each counter are in all documents, on a logarithmic scale from 0.
+
+    With more shingles than counters, only what stands out from the average is told apart.
+    """
+    chunks = rows.select("text").mapInArrow(_count_shingles(size), "chunk bigint, counts binary")
+    counts = np.zeros(COUNTERS, np.int64)
+    for row in chunks.repartition("chunk").mapInArrow(_add_chunks, "chunk bigint, counts binary").toLocalIterator():
+        counts[row["chunk"] * _CHUNK:(row["chunk"] + 1) * _CHUNK] = np.frombuffer(row["counts"], np.int64)
+    return (4 * np.log2(np.maximum(1, counts / max(1, 1.5 * counts.mean())))).astype(np.uint8)
 
 
-def _text_sets(words: Words, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per text its sorted distinct shingles and the word where each is first found; a shorter text is one shingle."""
-    hashes, whole = shingle_hashes(words, size)
+def _text_sets(words: Words, size: int) -> Iterator[np.ndarray]:
+    """Per text its sorted distinct shingles; a shorter text is one shingle."""
+    hashes, _ = shingle_hashes(words, size)
     for first, last in zip(words.firsts.tolist(), words.firsts[1:].tolist()):
         if last - first >= size:
-            yield np.unique(hashes[first:last - size + 1], return_index=True)
+            yield np.unique(hashes[first:last - size + 1])
         elif last > first:
             short = np.array([last - first], np.uint64)
             for word in words.hashes[first:last]:
                 short = mix(short + word)
-            yield short, np.zeros(1, np.int64)
+            yield short
         else:
-            yield np.zeros(0, np.uint64), np.zeros(0, np.int64)
+            yield np.zeros(0, np.uint64)
 
 
 def spread(shingles: np.ndarray) -> bytes:
@@ -77,18 +99,14 @@ def _signatures(ranks, size: int):
         for batch in batches:
             for part in slices(batch, "text"):
                 words = split_words(part.column("text"), lower=True)
-                own = rank[(words.hashes % np.uint64(COUNTERS)).astype(np.int64)]
-                least = own.copy()
-                for step in range(1, size):
-                    np.minimum(least[:-step], own[step:], out=least[:max(0, len(own) - step)])
                 rows, prefixes = [], []
-                for (shingles, at), first in zip(_text_sets(words, size), words.firsts.tolist()):
+                for shingles in _text_sets(words, size):
                     n = len(shingles)
                     with np.errstate(over="ignore"):
                         rows.append((n, mix(shingles).sum(dtype=np.uint64).astype(np.int64),
                                      mix(shingles ^ _ODD).sum(dtype=np.uint64).astype(np.int64), spread(shingles)))
                     keep = n - (4 * n + 4) // 5 + 1 if n else 0
-                    order = np.argsort(least[first + at], kind="stable")[:keep]
+                    order = np.argsort(rank[_counter_of(shingles)], kind="stable")[:keep]
                     prefixes.append(shingles[order].view(np.int64))
                 ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
                 n, f1, f2, ranges = zip(*rows)
@@ -100,7 +118,7 @@ def _signatures(ranks, size: int):
     return run
 
 
-def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def rows_that_meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From sorted (shingle, place, n, doc): the rows of shingles found more than once, each with the first of its run.
 
     A run may go on in the neighbouring partition, so the first and last run of a partition are kept whatever their size.
@@ -180,12 +198,12 @@ def _compare(size: int):
         known: tuple = (None, None)
         for batch in batches:
             for part in slices(batch, "text"):
-                sets = [x for x, _ in _text_sets(split_words(part.column("text"), lower=True), size)]
+                sets = _text_sets(split_words(part.column("text"), lower=True), size)
                 keep = []
                 for i, (own, hub) in enumerate(zip(sets, part.column("hub").to_pylist(), strict=True)):
                     if known[0] != hub:
                         other = split_words(part.column("hub_text").slice(i, 1), lower=True)
-                        known = (hub, next(_text_sets(other, size))[0])
+                        known = (hub, next(_text_sets(other, size)))
                     shared = len(np.intersect1d(own, known[1], assume_unique=True))
                     keep.append(9 * shared >= 4 * (len(own) + len(known[1])))
                 yield part.select(["doc", "hub"]).filter(pa.array(keep, pa.bool_()))
@@ -219,7 +237,7 @@ def similar_groups(docs: DataFrame, size: int = 5, id_col: str = "doc_id", text_
     work = new_work_dir(spark, "ngram-join")
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    ranks = spark.sparkContext.broadcast(word_ranks(rows))
+    ranks = spark.sparkContext.broadcast(shingle_ranks(rows, size))
     rows.mapInArrow(_signatures(ranks, size), f"doc_id {kind}, n bigint, f1 bigint, f2 bigint, ranges binary, prefix array<bigint>") \
         .write.parquet(f"{work}/signatures")
     signatures = spark.read.parquet(f"{work}/signatures")
@@ -235,7 +253,7 @@ def similar_groups(docs: DataFrame, size: int = 5, id_col: str = "doc_id", text_
     order = ["shingle", "place", "doc"]
     (places.select("shingle", F.col("place").cast("bigint").alias("place"), "n", "doc")
      .repartitionByRange(*order).sortWithinPartitions(*order)
-     .mapInArrow(_meetings, f"shingle bigint, place bigint, n bigint, doc {kind}, hub {kind}, hub_n bigint, hub_place bigint, edge boolean")
+     .mapInArrow(rows_that_meet, f"shingle bigint, place bigint, n bigint, doc {kind}, hub {kind}, hub_n bigint, hub_place bigint, edge boolean")
      .write.parquet(f"{work}/meetings"))
     meetings = spark.read.parquet(f"{work}/meetings")
 
