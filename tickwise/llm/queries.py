@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import (decontamination, host_rules, line_dedup, ngram_join, packing, personal_data, quality_model,
+from tickwise.llm import (decontamination, host_rules, line_dedup, ngram_join, packing, passages, personal_data, quality_model,
                           token_files, url_templates)
 from tickwise.session import new_work_dir
 
@@ -85,3 +85,9 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of each other: one group id per document."""
     return ngram_join.similar_groups(documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which passages of 50 words or more each document shares with others."""
+    found = passages.shared_passages(documents(spark, folder))
+    return found.select("doc_id", F.size("passages").cast("long").alias("n_passages"), "passages")
