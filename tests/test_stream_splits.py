@@ -106,15 +106,3 @@ def test_other_streams_split_and_restart(spark, sf0001):
                         duckdb_frame(sf0001, tick_jobs.STREAM_TICK_DEDUP_SQL))
     assert_frames_match(spark.read.parquet(work + "/quar").select("partition", "offset", "reason", "raw"),
                         duckdb_frame(sf0001, tick_jobs.TICK_QUARANTINE_SQL))
-
-
-def test_window_stream_with_bounded_dedup_state(spark, sf0001):
-    table = os.path.join(sf0001, "price_messages.parquet")
-    folder, files = split_topic(spark, table, 4)
-    work = tempfile.mkdtemp(prefix="stream-run-")
-    src = feed(folder, files, 0)
-    # the landed slices come in arrival order, and copies sit within days of each other
-    drain(windows.start_window_updates(read_topic_stream(spark, src, 1), work + "/topic",
-                                       work + "/cp", dedup_horizon="30 days"))
-    assert_frames_match(windows.last_published(spark, work + "/topic"),
-                        duckdb_frame(sf0001, tick_jobs.METRICS_ENVELOPE_SQL))

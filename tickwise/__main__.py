@@ -56,6 +56,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     available[args.job](spark, args.folder).write.mode("errorifexists").parquet(args.output)
+    if args.job == "health_check_job" and spark.read.parquet(args.output).filter("status = 'fail'").count():
+        print("a health check failed; see the report", file=sys.stderr)
+        return 1
     return 0
 
 

@@ -46,8 +46,16 @@ def is_json_object(text: Column) -> Column:
     """
     starts = text.rlike(r"^[\t\n\r ]*\{")
     ends = text.rlike(r"\}[\t\n\r ]*$")
-    length = F.call_function("json_array_length", F.concat(F.lit("["), text, F.lit("]")))
-    return F.coalesce(starts & ends & (length == 1), F.lit(False))
+    return F.coalesce(starts & ends & is_one_value(text), F.lit(False))
+
+
+def is_one_value(text: Column) -> Column:
+    """True when ``text`` is one JSON value to its end.
+
+    A bracket too many would close the wrapping array early, so a second
+    element is put behind the text: it is only counted if the array is still open.
+    """
+    return F.call_function("json_array_length", F.concat(F.lit("["), text, F.lit(",0]"))) == 2
 
 
 def _field_variant_type(text: Column, field: str) -> Column:
@@ -114,7 +122,8 @@ def decode_into(df: DataFrame, text: Column, schema: T.StructType, prefix: str =
     staged = df.select("*", text.alias("__json_text"),
                        F.from_json(wrapped, T.ArrayType(schema), JSON_OPTIONS).alias("__json_arr"))
     arr, txt = F.col("__json_arr"), F.col("__json_text")
-    ok = F.coalesce((F.size(arr) == 1) & arr[0].isNotNull() & txt.rlike(r"\}[\t\n\r ]*$"),
+    ok = F.coalesce((F.size(arr) == 1) & arr[0].isNotNull() & txt.rlike(r"\}[\t\n\r ]*$")
+                    & (~txt.rlike(r"\}[\t\n\r ]*\]") | is_one_value(txt)),
                     F.lit(False))
     parsed = arr[0]
     fields = []

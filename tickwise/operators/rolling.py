@@ -33,7 +33,7 @@ def _measures(w: Window, n: int, min_obs: int, price: Column) -> dict[str, Colum
 
 
 def rolling_metrics(ticks: DataFrame, n: int = 5, min_obs: int = 3,
-                    bucket_seconds: int = 60, drop_copies: bool = False) -> DataFrame:
+                    bucket_seconds: int = 3600, drop_copies: bool = False) -> DataFrame:
     """Rolling metrics per tick.
 
     ``ticks`` needs ``coin, price, broker_ts, partition, offset`` with no NULL

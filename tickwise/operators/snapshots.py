@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickwise.functions.json import decode_into, decode_object
+from tickwise.functions.json import decode_into, decode_object, is_one_value
 from tickwise.functions.times import format_tick_time
 from tickwise.schemas import QUOTE
 
@@ -27,8 +27,7 @@ def is_json_array(text: Column) -> Column:
     """True when ``text`` is exactly one complete JSON array."""
     starts = text.rlike(r"^[\t\n\r ]*\[")
     ends = text.rlike(r"\][\t\n\r ]*$")
-    whole = F.call_function("json_array_length", F.concat(F.lit("["), text, F.lit("]")))
-    return F.coalesce(starts & ends & (whole == 1), F.lit(False))
+    return F.coalesce(starts & ends & is_one_value(text), F.lit(False))
 
 
 def array_elements(text: Column) -> Column:
@@ -55,7 +54,9 @@ def snapshot_ticks(responses: DataFrame) -> DataFrame:
     as the tick's time.
     """
     elements = array_elements(F.col("body"))
-    ok = (F.col("status_code") == 200) & F.coalesce(
+    # A JSON string may look like an object once its quotes are gone, so the types are asked for too.
+    kinds = F.call_function("schema_of_variant", F.call_function("try_parse_json", F.col("body")))
+    ok = (F.col("status_code") == 200) & kinds.startswith("ARRAY<OBJECT<") & F.coalesce(
         F.forall(elements, _is_object_text), F.lit(False))
     exploded = (responses.where(ok)
                 .select("response_id", "fetched_at", F.posexplode(elements).alias("position", "element")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +18,14 @@ SUMMARY_TABLE_NAME = SUMMARY_TABLE
 
 
 def register_tables(spark: SparkSession, folder: str) -> None:
-    """Expose the stored tables of a data folder in the catalog under their names."""
+    """Expose the stored tables that a data folder has in the catalog under their names."""
     for name in (METRICS_TABLE_NAME, SUMMARY_TABLE_NAME):
-        register_view(spark, name, table_path(folder, name))
+        spark.catalog.dropTempView(name)
+        try:
+            register_view(spark, name, table_path(folder, name))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
 
 
 def health_tables_exist(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,8 +71,9 @@ def health_check_job(spark: SparkSession, folder: str) -> DataFrame:
     whether it passed or failed (a failure is raised to schedulers by
     :func:`run_health_check`)."""
     register_tables(spark, folder)
+    metrics = metrics_table(spark, folder) if spark.catalog.tableExists(METRICS_TABLE_NAME) else None
     try:
-        return run_health_check(spark, metrics_table(spark, folder), defaults.AS_OF)
+        return run_health_check(spark, metrics, defaults.AS_OF)
     except health.HealthCheckFailed as failure:
         return failure.report
 

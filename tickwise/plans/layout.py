@@ -1,14 +1,12 @@
 """Where the input tables of a data folder live.
 
 A data folder holds one Parquet file (or folder) per table, named after the
-table: ``price_messages``, ``metric_messages``, ``market_responses``,
+table with ``.parquet`` behind it: ``price_messages``, ``metric_messages``, ``market_responses``,
 ``metrics_log`` and ``daily_summaries``.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.sources.tables import (read_metrics_table, read_responses,
@@ -23,11 +21,8 @@ SUMMARY_TABLE = "daily_summaries"
 
 
 def table_path(folder: str, name: str) -> str:
-    """Path of table ``name`` inside a data folder (``name.parquet`` or ``name``)."""
-    candidate = os.path.join(folder, f"{name}.parquet")
-    if os.path.exists(candidate) or "://" in folder:
-        return candidate
-    return os.path.join(folder, name)
+    """Path of table ``name``, a Parquet file or folder, inside a data folder."""
+    return f"{folder}/{name}.parquet"
 
 
 def price_topic(spark: SparkSession, folder: str) -> DataFrame:

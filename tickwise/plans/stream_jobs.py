@@ -20,17 +20,16 @@ from tickwise.streaming import consumers, rolling, ticks, windows
 from tickwise.streaming.runner import drain
 
 
-def _cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
+#: Landed files taken into one micro-batch, so that a long history is worked off in steps.
+FILES_PER_BATCH = 500
 
 
 def _price_stream(spark: SparkSession, folder: str) -> DataFrame:
-    # A data folder lands each topic as one file: spread it before decoding.
-    return read_topic_stream(spark, table_path(folder, PRICE_TOPIC), spread=_cores(spark))
+    return read_topic_stream(spark, table_path(folder, PRICE_TOPIC), FILES_PER_BATCH)
 
 
 def _metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return read_topic_stream(spark, table_path(folder, METRICS_TOPIC), spread=_cores(spark))
+    return read_topic_stream(spark, table_path(folder, METRICS_TOPIC), FILES_PER_BATCH)
 
 
 def window_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -167,7 +167,7 @@ def tick_retry_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_to_table(records: DataFrame, table_path: str) -> None:
     """Write unusable tick records, each with its reason, to the quarantine table."""
-    (quarantine(unique_records(records)).write.mode("append").partitionBy("reason")
+    (unique_records(quarantine(records)).write.mode("append").partitionBy("reason")
      .parquet(table_path))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.schemas import (DAILY_SUMMARY, DAILY_SUMMARY_FIELDS, MARKET_RESPONSE,
                               METRICS_TABLE, METRICS_TABLE_FIELDS, WINDOW_METRIC_FIELDS)
+from tickwise.sources.topics import streamable
 
 METRICS_TABLE_NAME = "metrics_log"
 SUMMARY_TABLE_NAME = "daily_summaries"
@@ -47,12 +48,7 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
 
 def read_responses_stream(spark: SparkSession, path: str) -> DataFrame:
     """Landed poll responses as a stream of landed files."""
-    from tickwise.sources.topics import _folder_and_glob
-    folder, glob = _folder_and_glob(path)
-    reader = spark.readStream.schema(MARKET_RESPONSE)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(folder)
+    return spark.readStream.schema(MARKET_RESPONSE).parquet(streamable(path))
 
 
 def register_view(spark: SparkSession, name: str, path: str) -> None:

@@ -8,7 +8,6 @@ every operator downstream is shared.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,48 +15,31 @@ from pyspark.sql import functions as F
 
 from tickwise.schemas import TOPIC_RECORD
 
-def _folder_and_glob(path: str) -> tuple[str, str | None]:
-    """A file path is streamed as its folder filtered to that file's name."""
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        return os.path.dirname(path) or ".", os.path.basename(path)
-    return path, None
 
+def streamable(path: str) -> str:
+    """A path that a file stream takes for a single file and for a folder alike.
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a batch scan that has fewer splits than the cluster has cores.
-
-    Decoding JSON payloads is CPU-bound; a small landed file may be a single
-    Parquet row group, hence a single task. Large inputs already have many
-    splits and are returned untouched, so they never pay this extra shuffle.
+    A stream wants a folder or a pattern; a pattern that only this path fits
+    reads either, on any storage.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return f"{path[:-1]}[{path[-1]}]" if path.endswith(".parquet") else path
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Landed topic export (file or folder) as a batch of broker records."""
-    return spread_small_input(spark.read.schema(TOPIC_RECORD).parquet(path))
+    return spark.read.schema(TOPIC_RECORD).parquet(path)
 
 
 def read_topic_stream(spark: SparkSession, path: str,
-                      max_files_per_trigger: int | None = None,
-                      spread: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed topic export as a stream: each new file is a new slice of the topic.
 
-    ``spread`` round-robins each micro-batch over that many tasks before any
-    decoding, for folders that land few, large files (the file-source
-    counterpart of Kafka's ``minPartitions``).
+    ``max_files_per_trigger`` bounds a micro-batch.
     """
-    folder, glob = _folder_and_glob(path)
     reader = spark.readStream.schema(TOPIC_RECORD)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(folder)
-    return stream.repartition(spread) if spread else stream
+    return reader.parquet(streamable(path))
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str,

@@ -53,7 +53,7 @@ def start_quarantine(records: DataFrame, table_path: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Write unusable tick records, each with its first reason, to a quarantine
     table as they arrive (copies of a record are dropped with state)."""
-    rejected = quarantine(records.dropDuplicates(["partition", "offset"]))
+    rejected = quarantine(records).dropDuplicates(["partition", "offset"])
     writer = (rejected.writeStream.outputMode("append").format("parquet")
               .option("path", table_path).partitionBy("reason"))
     return start(writer, checkpoint, trigger)

@@ -21,36 +21,21 @@ from tickwise.streaming.runner import for_each_batch, start
 METRICS_TOPIC = "crypto_metrics"
 
 
-def drop_copies(ticks: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Drop re-delivered copies of a record (same partition and offset) on a stream.
-
-    Without ``horizon`` every (partition, offset) seen stays in state, which is
-    exact whatever the order of arrival. With a ``horizon`` such as
-    ``"1 day"`` the state is evicted once the broker time moves that far past a
-    record; copies must then arrive within the horizon, and records whose
-    broker time is older than the horizon behind the newest one are dropped.
-    """
-    if horizon is None:
-        return ticks.dropDuplicates(["partition", "offset"])
-    return (ticks.withWatermark("broker_ts", horizon)
-            .dropDuplicatesWithinWatermark(["partition", "offset"]))
-
-
-def stream_ticks(records: DataFrame, dedup: bool = True,
-                 dedup_horizon: str | None = None) -> DataFrame:
+def stream_ticks(records: DataFrame, dedup: bool = True) -> DataFrame:
     """Decoded ticks with an event time, from a stream of tick-topic records.
 
-    With ``dedup`` a re-delivered copy is dropped (see :func:`drop_copies`);
-    a live Kafka topic never repeats an offset and can skip it.
+    With ``dedup`` a re-delivered copy (same partition and offset) is dropped,
+    however late it comes; a live Kafka topic never repeats an offset and can
+    skip it.
     """
     ticks = (decode_ticks(records).where(F.col("ts").isNotNull())
              .select("partition", "offset", "broker_ts", "coin", "price_usd", "ts"))
-    return drop_copies(ticks, dedup_horizon) if dedup else ticks
+    return ticks.dropDuplicates(["partition", "offset"]) if dedup else ticks
 
 
 def start_window_updates(records: DataFrame, topic: str | TopicSink, checkpoint: str,
                          size: str = "1 minute", trigger: dict | None = None,
-                         dedup: bool = True, dedup_horizon: str | None = None) -> StreamingQuery:
+                         dedup: bool = True) -> StreamingQuery:
     """Main job: per-coin window metrics in update mode, each micro-batch
     publishing the windows it changed as messages keyed by coin.
 
@@ -59,7 +44,7 @@ def start_window_updates(records: DataFrame, topic: str | TopicSink, checkpoint:
     partition, replaced on a retried batch, so messages are neither lost nor
     repeated) or a sink such as :func:`tickwise.sources.topics.kafka_sink`.
     """
-    updates = window_metrics(stream_ticks(records, dedup, dedup_horizon), size)
+    updates = window_metrics(stream_ticks(records, dedup), size)
     sink = as_sink(topic)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -81,20 +66,18 @@ def last_published(spark: SparkSession, topic_path: str) -> DataFrame:
 
 
 def start_console(records: DataFrame, snapshot_path: str | None, checkpoint: str,
-                  size: str = "10 minutes", rows_shown: int = 20,
+                  size: str = "10 minutes",
                   trigger: dict | None = None, dedup: bool = True) -> StreamingQuery:
-    """Debug job: per-coin window metrics in complete mode, the result printed
-    untruncated every micro-batch. With ``snapshot_path`` the latest complete
-    result is also kept as Parquet (overwritten each batch)."""
+    """Debug job: per-coin window metrics in complete mode, every row printed each
+    micro-batch. Rows are fetched one partition at a time. With ``snapshot_path``
+    the latest complete result is also kept as Parquet (overwritten each batch)."""
     result = window_metrics(stream_ticks(records, dedup), size, keep_window_struct=True)
-    if snapshot_path is None:
-        writer = (result.writeStream.outputMode("complete").format("console")
-                  .option("truncate", "false").option("numRows", str(rows_shown)))
-        return start(writer, checkpoint, trigger)
 
     def show(batch: DataFrame, batch_id: int) -> None:
         print(f"-------- batch {batch_id} --------")
-        batch.show(rows_shown, truncate=False)
+        print(" | ".join(batch.columns))
+        for row in batch.toLocalIterator():
+            print(" | ".join(map(str, row)))
         if snapshot_path:
             batch.write.mode("overwrite").parquet(snapshot_path)
 
