@@ -16,9 +16,11 @@ import pyarrow as pa
 
 from tickwise.llm.words import text_bytes
 
-#: Words remembered per Python worker (about 200 bytes each); beyond it the memory starts anew.
-REMEMBERED_WORDS = 400_000
-_MARKS = "¶§¤"
+#: Words remembered per Python worker (about 200 bytes each); beyond it the memory starts anew with the texts at hand.
+REMEMBERED_WORDS = 800_000
+#: Signs that may stand between words; the first that the tokenizer gives a single id is taken.
+_MARKS = "~^|="
+_RUN = 500
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -37,47 +39,59 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.words: dict[bytes, bytes] = {}
-        ids = {mark: self._ids([mark])[0] for mark in _MARKS}
-        self.mark, self.mark_id = next(((m, i[0]) for m, i in ids.items() if len(i) == 1), ("", -1))
+        ids = {mark: self._ids(mark) for mark in _MARKS}
+        self.mark, self.mark_id = next((mark, own[0]) for mark, own in ids.items() if len(own) == 1)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if suffix:
+            self.closes[[i for piece, i in self.tokenizer.get_vocab().items() if piece.endswith(suffix)]] = True
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode new words in long runs with a mark between them; words that hold a mark go one by one."""
-        texts = [word.decode() for word in words]
-        plain = [i for i, text in enumerate(texts) if self.mark and self.mark not in text and "<|" not in text]
-        for at in range(0, len(plain), 500):
-            own = plain[at:at + 500]
-            ids = np.array(self._ids([f" {self.mark} ".join(texts[i] for i in own)])[0], "<u4")
-            ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids))
-            first = 0
-            for i, end in zip(own, ends.tolist(), strict=True):
-                self.words[words[i]] = ids[first:end].tobytes()
-                first = end + 1
-        for i in set(range(len(words))) - set(plain):
-            self.words[words[i]] = np.array(self._ids([texts[i]])[0], "<u4").tobytes()
-
-    def encode(self, text: bytes) -> bytes:
-        """Ids of one UTF-8 text as little-endian unsigned 32-bit integers."""
-        words = text.split()
-        try:
-            return b"".join(map(self.words.__getitem__, words))
-        except KeyError:
-            if len(self.words) > REMEMBERED_WORDS:
-                self.words.clear()
-            self._learn([word for word in set(words) if word not in self.words])
-            return b"".join(map(self.words.__getitem__, words))
+        """Encode new words in long runs.
+
+        Words of letters alone end where an id closes a word. Others are told apart
+        by a mark between them, and those that hold a mark go one by one.
+        """
+        letters, mixed, single, mark = [], [], [], self.mark.encode()
+        for word, text in zip(words, b" ".join(words).decode().split(" ")):
+            (letters if text.isalpha() else single if mark in word or b"<|" in word else mixed).append(word)
+        for at in range(0, len(letters), _RUN):
+            own = letters[at:at + _RUN]
+            ids = self._ids(b" ".join(own).decode())
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) == len(own):
+                self._remember(own, ids, np.append(0, ends[:-1]), ends)
+            else:
+                mixed += own
+        for at in range(0, len(mixed), _RUN):
+            own = mixed[at:at + _RUN]
+            ids = self._ids(f" {self.mark} ".encode().join(own).decode())
+            marks = np.flatnonzero(ids == self.mark_id)
+            self._remember(own, ids, np.append(0, marks + 1), np.append(marks, len(ids)))
+        for word in single:
+            self.words[word] = self._ids(word.decode()).tobytes()
+
+    def _remember(self, words: list[bytes], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        raw = ids.tobytes()
+        for word, start, end in zip(words, (4 * starts).tolist(), (4 * ends).tolist(), strict=True):
+            self.words[word] = raw[start:end]
 
     def encode_column(self, texts: pa.Array, end_id: int | None = None) -> list[np.ndarray]:
         """Ids of every text, with ``end_id`` after them; a null text is empty."""
         data, offsets = text_bytes(texts)
         raw, at = data.tobytes(), offsets.tolist()
         end = b"" if end_id is None else end_id.to_bytes(4, "little")
-        new = [word for word in set(raw.split()) if word not in self.words]
-        if len(self.words) + len(new) <= REMEMBERED_WORDS:
-            self._learn(new)
-        return [np.frombuffer(self.encode(raw[a:b]) + end, "<u4") for a, b in zip(at, at[1:])]
+        split = [raw[a:b].split() for a, b in zip(at, at[1:])]
+        met = set().union(*split)
+        new = [word for word in met if word not in self.words]
+        if len(self.words) + len(new) > REMEMBERED_WORDS:
+            self.words.clear()
+            new = list(met)
+        self._learn(new)
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)) + end, "<u4") for words in split]
 
 
 @lru_cache(maxsize=2)
