@@ -37,9 +37,11 @@ _BLOCK = ("task int, block int, dictionary_sha256 string, width int, doc_ids arr
 
 def train_dictionary(docs: DataFrame, definition: str, end_id: int, width: int) -> bytes:
     """A dictionary from a bounded sample of short documents; empty when there are too few to train on."""
-    short = (docs.filter(F.length("text").between(1, SAMPLE_CHARS))
-             .orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_DOCS).select("text").collect())
-    texts = pa.array([row["text"] for row in short], pa.string())
+    short = docs.filter(F.length("text").between(1, SAMPLE_CHARS)).withColumn("hash", F.xxhash64("doc_id"))
+    # The smallest hash of each residue: the driver gets one document a residue, whatever the number of tasks.
+    picked = short.groupBy(F.pmod("hash", F.lit(SAMPLE_DOCS))).agg(F.min("hash").alias("hash")).select("hash")
+    sample = short.join(picked, "hash", "left_semi").groupBy("hash").agg(F.min("text").alias("text")).orderBy("hash").collect()
+    texts = pa.array([row["text"] for row in sample], pa.string())
     samples = [ids.astype(f"<u{width}").tobytes() for ids in encoder(definition).encode_column(texts, end_id)]
     if sum(map(len, samples)) < 8 * DICTIONARY_BYTES:
         return b""
