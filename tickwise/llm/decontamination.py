@@ -43,8 +43,11 @@ def shingles_of(words: str, size: int) -> Column:
 
 def document_shingles(docs: DataFrame, sizes: list[int]) -> DataFrame:
     """One row per document word and shingle size: ``doc_id, n_words, size, at, shingle``."""
+    # Hashes are made before the rows are spread: otherwise each row would carry all words of its document.
+    # The outer form keeps Spark from adding a filter on the hashes, which would split the text anew for every word; joins drop its null rows.
     parts = [docs.select("doc_id", F.size("words").alias("n_words"), F.lit(size).alias("size"),
-                         F.posexplode(shingles_of("words", size)).alias("at", "shingle")) for size in sizes]
+                         shingles_of("words", size).alias("shingles"))
+             .select("doc_id", "n_words", "size", F.posexplode_outer("shingles").alias("at", "shingle")) for size in sizes]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionAll(part)
