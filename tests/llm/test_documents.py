@@ -189,6 +189,18 @@ def test_url_rules_and_templates(spark):
     assert {found[6 + i][3] for i in range(40)} == {"block"} and {found[46 + i][3] for i in range(40)} == {"allow"}
 
 
+def test_pages_without_a_rule_are_judged_by_other_branches_of_their_host(spark):
+    hosts = ["m.casino.example.com", "news.example.com", "shop.example.com", "blog.example.net"]
+    urls = [f"https://{host}/{lang}/{100 + i}{end}" for host in hosts for lang in ("en", "de", "fr")
+            for i, end in enumerate(["", "/", ".html", "?page=2&ref=x", "#top"] * 6)]
+    rules = {"casino.example.com/de/": "block", "casino.example.com/fr/": "block", "news.example.com/de/": "block",
+             "news.example.com/fr/": "allow", "shop.example.com/de/": "block"}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {(row.host, row.verdict) for row in url_templates.judge_urls(pages, rules).filter("rule is null").collect()}
+    # The shop's only labels are those of one branch, and the blog has none.
+    assert found == {(hosts[0], "block"), *((host, "allow") for host in hosts[1:])}
+
+
 def test_quality_model_on_held_out_documents(spark):
     rng = np.random.default_rng(5)
     bad, rude = rng.random(600) < 0.3, rng.random(600) < 0.2

@@ -4,8 +4,10 @@ A URL's path becomes a template: segments that vary from page to page turn into
 wildcards, first by their shape (digits, long hashes), then where a branch of the
 host's tree has many children with few pages each. Labelled pages give each
 branch a share of blocked pages. A branch that does not differ from its parent
-beyond chance is merged with it; the others are smoothed towards it. Templates
-that are almost purely blocked are rejected.
+beyond chance is merged with it and judged by the parent's labels; the others are
+smoothed towards it. A branch without labels is merged too if its parent's labels
+come from several branches: a single one does not tell what its neighbours are
+like. Templates that are almost purely blocked are rejected.
 """
 
 from __future__ import annotations
@@ -47,7 +49,8 @@ def learn_templates(pages: DataFrame, max_children: int = 50, min_pages_per_chil
                     z: float = 2.0) -> DataFrame:
     """Share of blocked pages per ``template``, from ``template, host, s1.., blocked`` (null where unlabelled).
 
-    Returns ``template, labelled, purity``. Work after the first grouping grows
+    Returns ``template, labelled, purity``; ``labelled`` counts the pages that the
+    purity rests on, all of the template's own host. Work after the first grouping grows
     with the number of templates, not of pages.
     """
     levels = [f"s{i}" for i in range(1, DEPTH + 1)]
@@ -64,15 +67,21 @@ def learn_templates(pages: DataFrame, max_children: int = 50, min_pages_per_chil
 
     total = tree.agg(F.sum("hits").alias("hits"), F.sum("labelled").alias("labelled")).first()
     purity = F.lit((total["hits"] or 0) / max(1, total["labelled"] or 0))
-    labelled = F.lit(0)
+    labelled, merges = F.col("_n"), F.lit(True)
     for i in range(DEPTH + 1):
         branch = Window.partitionBy("host", *levels[:i])
         tree = tree.withColumn("_n", F.sum("labelled").over(branch)).withColumn("_hits", F.sum("hits").over(branch))
         noise = F.sqrt(F.greatest(purity * (1 - purity), F.lit(0.01)) / F.greatest("_n", F.lit(1)))
-        differs = F.abs(F.col("_hits") / F.greatest("_n", F.lit(1)) - purity) > z * noise
+        differs = (F.col("_n") > 0) & (F.abs(F.col("_hits") / F.greatest("_n", F.lit(1)) - purity) > z * noise)
         own = (F.col("_hits") + weight * purity) / (F.col("_n") + weight)
-        tree = tree.withColumn("purity", F.when(differs & (F.col("_n") > 0), own).otherwise(purity)).withColumn("_labelled", F.col("_n"))
-        purity, labelled = F.col("purity"), F.col("_labelled")
+        tree = tree.withColumns({
+            "purity": F.when(differs, own).otherwise(purity),
+            "_labelled": F.when(differs, F.col("_n")).when((F.col("_n") > 0) | merges, labelled).otherwise(F.lit(0))})
+        if i < DEPTH:
+            child = F.when(F.col("labelled") > 0, F.col(levels[i]))
+            several = F.coalesce(F.min(child).over(branch) != F.max(child).over(branch), F.lit(False))
+            tree = tree.withColumn("_merges", several | (F.col("_n") == 0))
+        purity, labelled, merges = F.col("purity"), F.col("_labelled"), F.col("_merges")
     return tree.select("template", labelled.alias("labelled"), "purity")
 
 
@@ -82,8 +91,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], reject_purity: float = 0
 
     ``rules`` maps ``host/path`` to ``allow`` or ``block``; the longest fitting
     one decides and also labels the page for the templates. Other pages are
-    blocked only when their template has at least ``min_labelled`` labelled pages
-    and is blocked at a smoothed share of ``reject_purity`` or more. A null URL,
+    blocked only when their template, or the branch it is merged with, has at least
+    ``min_labelled`` labelled pages and is blocked at a smoothed share of ``reject_purity`` or more. A null URL,
     or one without ``://``, has an empty host and path and is allowed.
     """
     host, path = host_and_path(F.col("url"))
