@@ -80,7 +80,8 @@ def test_shared_lines_stay_in_the_last_document_only(docs, texts):
     assert line_dedup.drop_shared_lines(empty(docs)).count() == 0
 
 
-def test_near_copies_are_grouped_as_by_comparing_all(docs, texts):
+def groups_by_comparing_all(texts):
+    """Shingle count and group of every text, all pairs being compared."""
     sets = {}
     for i, text in texts.items():
         words = words_of(text, lower=True)
@@ -88,15 +89,39 @@ def test_near_copies_are_grouped_as_by_comparing_all(docs, texts):
     group = {i: i for i in sets}
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            if a < b and sets[a] & sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if x == high else x for i, x in group.items()}
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
+def test_near_copies_are_grouped_as_by_comparing_all(docs, texts):
+    expected = groups_by_comparing_all(texts)
     found = {row.doc_id: (row.n_shingles, row.component_id) for row in ngram_join.similar_groups(docs).collect()}
-    assert found == {i: (len(sets[i]), group[i]) for i in sets}
-    assert group[2] == 0 and group[3] == 3
+    assert found == expected
+    assert found[2][1] == 0 and found[3][1] == 3
     assert ngram_join.similar_groups(empty(docs)).count() == 0
 
 
+def test_near_copies_are_grouped_where_partitions_cut_the_rows_of_a_shingle(spark):
+    # 1 and 2 are only linked by 3. The last two texts make common what 1 and 2 have besides, so all three meet on what they share.
+    head, core, tail = prose(101, 4), prose(102, 24), prose(103, 4)
+    words = core.split()
+    texts = {1: f"{core} {tail}", 2: f"{head} {core}", 3: core, 4: " ".join([*words[-4:], tail] * 10), 5: " ".join([head, *words[:4]] * 10)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    cuts = {"spark.sql.shuffle.partitions": "30", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in cuts}
+    try:
+        for key, value in cuts.items():
+            spark.conf.set(key, value)
+        found = {row.doc_id: (row.n_shingles, row.component_id) for row in ngram_join.similar_groups(docs).collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert found == groups_by_comparing_all(texts)
+    assert [found[i][1] for i in texts] == [1, 1, 1, 4, 5]
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 101)], "a long, b long")
     found = {row.node: row.component for row in connected_components(edges).collect()}

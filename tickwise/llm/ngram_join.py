@@ -268,8 +268,10 @@ def similar_groups(docs: DataFrame, size: int = 5, id_col: str = "doc_id", text_
     def group_of(column: str) -> DataFrame:
         return groups.select(F.col("node").alias(column), F.col("component").alias(f"{column}_group"))
 
-    grouped = (meetings.join(group_of("doc"), "doc", "left").join(group_of("hub"), "hub", "left")
-               .withColumn("doc_group", F.coalesce("doc_group", "doc")).withColumn("hub_group", F.coalesce("hub_group", "hub")))
+    # Where a shingle's rows span partitions, all are held against the group of its very first document.
+    leads = meetings.join(F.broadcast(firsts), "shingle", "left").withColumn("lead", F.coalesce("first.hub", "hub"))
+    grouped = (leads.join(group_of("doc"), "doc", "left").join(group_of("lead"), "lead", "left")
+               .withColumn("doc_group", F.coalesce("doc_group", "doc")).withColumn("hub_group", F.coalesce("lead_group", "lead")))
     apart = grouped.filter("doc_group != hub_group").select("shingle", "place", "n", "doc", "doc_group", "hub_group", "hub")
     rest = grouped.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("place", "n", "doc", "doc_group", "hub_group")))
     missed = (apart.join(rest, "shingle")
