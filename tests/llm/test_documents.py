@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tickwise.llm import (decontamination, host_rules, line_dedup, ngram_join, packing, passages, personal_data,
                           quality_model, token_files, url_templates)
 from tickwise.llm.components import connected_components
@@ -172,6 +173,13 @@ def test_packed_pieces_cover_every_id_once(docs, texts):
     assert packing.pack(empty(docs)).count() == 0
 
 
+def test_last_stage_returns_the_token_ids(spark, docs, texts):
+    ids, found = token_ids(texts), {}
+    for row in corpus_pipeline.pack_sequences(spark, docs, "").collect():
+        found.setdefault(row.doc_id, []).append((row.start, bytes(row.ids)))
+    assert {i: b"".join(piece for _, piece in sorted(own)) for i, own in found.items()} == {i: own.tobytes() for i, own in ids.items()}
+
+
 def test_token_files_round_trip(spark, docs, texts):
     path, start = new_work_dir(spark, "test-tokens"), 0
     token_files.write_tokens(docs, path)

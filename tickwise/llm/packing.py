@@ -111,7 +111,8 @@ def pack(docs: DataFrame, capacity: int = 4096, end_id: int = 2, tokenizer: str
     first_ids = dict(zip(filled, np.cumsum([0, *filled.values()]).tolist()))
     known = spark.createDataFrame([(k, filled[k], first_ids[k]) for k in classes], "k bigint, filled bigint, first_id bigint")
     bases = counts.withColumn("before", before).drop("n").join(F.broadcast(known), "k")
-    placed = (pieces.join(bases, ["k", "task"]).withColumn("number", F.col("number") + F.col("before"))
+    # One short row per task and class: sent to all tasks, so that the ids are shuffled once only.
+    placed = (pieces.join(F.broadcast(bases), ["k", "task"]).withColumn("number", F.col("number") + F.col("before"))
               .withColumn("bin", F.floor(F.col("number") / F.col("k"))))
 
     in_bin = Window.partitionBy("sequence_id").orderBy("number")

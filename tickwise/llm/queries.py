@@ -41,8 +41,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences of 4096 ids."""
-    return packing.pack(documents(spark, folder))
+    """Where each piece of each document lies in the training sequences of 4096 ids, and a checksum of the ids laid there."""
+    packed = packing.pack(documents(spark, folder), with_ids=True)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
