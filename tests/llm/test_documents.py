@@ -138,6 +138,20 @@ def test_shared_passages(docs):
     assert passages.shared_passages(empty(docs)).count() == 0
 
 
+def test_passages_with_a_word_put_in_or_left_out(spark):
+    rows, pairs = [], []
+    for seed in range(120):
+        words = prose(3000 + seed, (51, 60, 75)[seed % 3]).split()
+        middle = len(words) // 2
+        edited = words[:middle] + ["extra"] + words[middle:] if seed % 2 else words[:middle] + words[middle + 1:]
+        if len(edited) > 50:
+            pairs.append(len(rows))
+            rows += [(len(rows), " ".join(words)), (len(rows) + 1, " ".join(edited))]
+    found = {row.doc_id: row.passages for row in passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(any(x.other == i + 1 for x in found[i]) for i in pairs) >= 0.95 * len(pairs)
+    assert all(0 <= x.start < x.end <= len(rows[i][1].split()) for i in found for x in found[i])
+
+
 def test_contamination_counts_words_inside_windows(spark):
     item = prose(1, 20)
     docs = spark.createDataFrame([(1, f"{prose(2, 30)} {item.upper()}! {prose(3, 30)}"), (2, " ".join(item.split()[:12])), (3, None),
