@@ -152,6 +152,16 @@ def test_passages_with_a_word_put_in_or_left_out(spark):
     assert all(0 <= x.start < x.end <= len(rows[i][1].split()) for i in found for x in found[i])
 
 
+def test_passage_is_found_where_the_first_document_has_only_most_of_it(spark):
+    rows = []
+    for seed in range(30):
+        passage = prose(5000 + seed, 50)
+        rows += [" ".join(passage.split()[:44]) + " " + prose(6000 + seed, 30), f"{passage} {prose(7000 + seed, 30)}", f"{passage} {prose(8000 + seed, 30)}"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {row.doc_id: [tuple(x) for x in row.passages] for row in passages.shared_passages(docs).collect()}
+    assert found == {i: [(0, 50, i + 1 if i % 3 == 1 else i - 1)] if i % 3 else [] for i in range(len(rows))}
+
+
 def test_contamination_counts_words_inside_windows(spark):
     item = prose(1, 20)
     docs = spark.createDataFrame([(1, f"{prose(2, 30)} {item.upper()}! {prose(3, 30)}"), (2, " ".join(item.split()[:12])), (3, None),
