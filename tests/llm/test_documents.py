@@ -220,6 +220,7 @@ def test_token_files_round_trip(spark, docs, texts):
     ("jоhn@exаmple.com", "email", "jоhn@exаmple.com"),
     ("host 10[.]0[.]0[.]1 up", "ip", "10[.]0[.]0[.]1"),
     ("call five five five one two three four five six seven", "phone", "five five five one two three four five six seven"),
+    ("card four" + " one" * 15 + " ok", "card", "four" + " one" * 15),
 ])
 def test_disguised_identifiers(text, kind, span):
     (start, end, number), = personal_data.disguised(text, personal_data.identifiers(text))

@@ -62,6 +62,10 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(x), 10)) for x in even)) % 10 == 0
 
 
+def _is_card(digits: str) -> bool:
+    return 14 <= len(digits) <= 19 and _luhn(digits)
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Leftmost matches of local part, @ and dotted domain, looked up from each @ outwards."""
     free, at = 0, text.find("@")
@@ -84,7 +88,7 @@ def identifiers(text: str, kinds: tuple[bool, ...] = (True,) * 4) -> list[tuple[
     for match in _CARD.finditer(text) if kinds[2] else ():
         if match.end() - match.start() >= 14:
             digits = match[0].replace(" ", "").replace("-", "")
-            if 14 <= len(digits) <= 19 and _luhn(digits):
+            if _is_card(digits):
                 found.append((*match.span(), 2))
     for match in _PHONE.finditer(text) if kinds[3] else ():
         if 10 <= sum(map(str.isdigit, match[0])) <= 15:
@@ -105,15 +109,16 @@ def _plain(text: str) -> tuple[str, list[tuple[int, int, int]]]:
 
     for match in _REWRITE.finditer(source):
         words = list(re.finditer(_DIGIT, match[0], re.IGNORECASE)) if match["digits"] else []
-        if words and len({word[0].lower() for word in words}) < 3:
+        digits = "".join(_DIGITS[word[0].lower()] for word in words)
+        if words and len({word[0].lower() for word in words}) == 1 and not _is_card(digits):
             continue  # one word over and over is no number
         out.append(source[at:match.start()])
         length += match.start() - at
         if words:
             # A spelled number of this length is a card or a phone number, also without its plus.
             put("+", match.start(), 0)
-            for word in words:
-                put(_DIGITS[word[0].lower()], match.start() + word.start(), len(word[0]))
+            for word, digit in zip(words, digits):
+                put(digit, match.start() + word.start(), len(word[0]))
         else:
             put("@" if match["at"] else "." if match["dot"] else "", match.start(), match.end() - match.start())
         at = match.end()
