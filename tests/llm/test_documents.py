@@ -71,6 +71,17 @@ def test_failing_host_takes_its_documents_along(spark):
     assert {(row.host[:4], row.host_failed) for row in judged.collect()} == {("bad", True), ("good", False)}
 
 
+def test_host_fails_by_repeated_short_lines(spark):
+    def page(i):
+        lines = [prose(9000 + k, 2) for k in range(20 * i, 20 * i + 20)]
+        return "\n".join(np.random.default_rng(i).permutation(lines * 2 + lines[:10]))
+
+    rows = [(i, "bad", page(i)) if i < 100 else (i, f"good{i % 7}", prose(i, 60)) for i in range(200)]
+    judged = host_rules.judge(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert not any(row.base_failed for row in judged)
+    assert {(row.host[:4], row.host_failed) for row in judged} == {("bad", True), ("good", False)}
+
+
 def test_shared_lines_stay_in_the_last_document_only(docs, texts):
     found = {row.doc_id: row for row in line_dedup.drop_shared_lines(docs).collect()}
     for i, text in texts.items():

@@ -64,24 +64,24 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [part.column("doc_id"), part.column("host"),
                  *(pa.array(np.asarray(x).astype(np.int64)) for x in (
                      words.counts, chars, np.diff(symbols), repeated_lines,
-                     np.bincount(of_text[again].astype(np.int64), minlength=n)))],
-                names=["doc_id", "host", *SIGNALS])
+                     np.bincount(of_text[again].astype(np.int64), minlength=n), np.bincount(line_text, minlength=n)))],
+                names=["doc_id", "host", *SIGNALS, "n_lines"])
 
 
 def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """Text signals of every document: ``doc_id, host`` and the columns in ``SIGNALS``.
+    """Text signals of every document: ``doc_id, host``, the columns in ``SIGNALS`` and ``n_lines``.
 
     ``n_words`` counts runs of characters other than ASCII white space and
     ``word_chars`` their code points; ``n_symbols`` counts ``#*$%&|<>``;
     ``n_dup_lines`` counts lines with a word that equal an earlier line of the
-    text; ``n_repeat_words`` counts words inside three-word windows found at
+    text, ``n_lines`` all lines with a word; ``n_repeat_words`` counts words inside three-word windows found at
     least twice in the text. A null text has no words; repeated rows are
     measured one by one.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(host_col).cast("string").alias("host"),
                        F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(_measure, f"doc_id {kind}, host string, " + ", ".join(f"{x} bigint" for x in SIGNALS))
+    return rows.mapInArrow(_measure, f"doc_id {kind}, host string, " + ", ".join(f"{x} bigint" for x in [*SIGNALS, "n_lines"]))
 
 
 def base_failed(limits: Limits = Limits()) -> Column:
@@ -98,7 +98,7 @@ def host_rates(signals: DataFrame, limits: Limits = Limits()) -> DataFrame:
     without a host belong to none.
     """
     fails = (base_failed(limits) | (F.col("n_symbols") > limits.max_symbols_per_word * F.col("n_words"))
-             | (F.col("n_dup_lines") > limits.max_dup_line_share * F.greatest("n_words", F.lit(1))))
+             | (F.col("n_dup_lines") > limits.max_dup_line_share * F.col("n_lines")))
     hosts = (signals.filter("host is not null").groupBy("host")
              .agg(F.count("*").alias("docs"), F.sum(fails.cast("long")).alias("failed")))
     rate = F.col("failed") / F.col("docs")
