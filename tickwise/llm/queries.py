@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import (decontamination, host_rules, line_dedup, ngram_join, packing, passages, personal_data, quality_model,
-                          token_files, url_templates)
+from tickwise.llm import (decontamination, host_rules, infill, line_dedup, ngram_join, packing, passages, personal_data,
+                          quality_model, token_files, url_templates)
 from tickwise.session import new_work_dir
 
 
@@ -92,3 +92,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Which passages of 50 words or more each document shares with others."""
     found = passages.shared_passages(documents(spark, folder))
     return found.select("doc_id", F.size("passages").cast("long").alias("n_passages"), "passages")
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents rearranged for learning to fill in the middle, with hashes of the new text and of the old one put together again."""
+    found = infill.fill_in_middle(documents(spark, folder))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
