@@ -12,7 +12,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC times, adaptive execution with skew
 # splitting, and the JSON partial-result behaviour that nulls only the field
@@ -94,3 +94,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared root for one run."""
     return f"{checkpoint_root(spark)}/tickwise/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new folder and read them back, so later steps start from files that outlive any executor."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
