@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import (decontamination, host_rules, infill, line_dedup, ngram_join, packing, passages, personal_data,
-                          quality_model, token_files, url_templates)
+from tickwise.llm import (decontamination, host_rules, infill, line_dedup, neighbours, ngram_join, packing, passages,
+                          personal_data, quality_model, token_files, url_templates)
 from tickwise.session import new_work_dir
 
 
@@ -99,3 +99,8 @@ def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = infill.fill_in_middle(documents(spark, folder))
     return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                         F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def near_copy_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Which embeddings are near-copies of each other: links and one group id per vector."""
+    return neighbours.near_copies(spark.read.parquet(f"{folder}/embeddings.parquet"))
