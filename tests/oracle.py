@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["price_messages", "metric_messages", "market_responses", "metrics_log",
-          "daily_summaries"]
+          "daily_summaries", "busy_price_messages", "metrics_table_reads"]
 
 
 def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:

@@ -20,6 +20,9 @@ PAYLOADS = [
     ('', (None,) * 7),
     ('plain text', (None,) * 7),
     (None, (None,) * 7),
+    ("{'coin':'a','price_usd':1.5}", (None,) * 7),
+    ('{"coin":"a\tb","price_usd":1.5}', (None,) * 7),
+    ('{"coin":"a"}]', (None,) * 7),
     ('{"coin":"g","volume":99999999999999999999,"market_cap":-5}', ("g", None, -5, None, None, None, None)),
     ('{"coin":"h","timestamp":"2025-06-01 00:00:03.1234567"}', ("h", None, None, None, None, "2025-06-01 00:00:03.1234567", None)),
 ]
@@ -48,5 +51,5 @@ def test_quarantine_reasons(spark):
     assert 0 not in reasons and reasons[1] == "no_price"
     assert reasons[2] == "bad_time" and reasons[3] == "bad_time"
     assert reasons[4] == "no_time"
-    assert all(reasons[i] == "not_json" for i in range(5, 12))
-    assert reasons[12] == "no_time"
+    assert all(reasons[i] == "not_json" for i in range(5, 15))
+    assert reasons[15] == "no_time"

@@ -4,7 +4,8 @@ import random
 import pandas as pd
 import pytest
 
-from tickwise.operators.rolling import rolling_metrics
+from tickwise.operators.rolling import rolling_metrics, rolling_metrics_by_ranges
+from tickwise.session import new_work_dir
 
 
 def brute_force(rows, n=5, min_obs=3):
@@ -26,8 +27,8 @@ def brute_force(rows, n=5, min_obs=3):
     return out
 
 
-@pytest.mark.parametrize("bucket_seconds", [1, 7, 60, 100000])
-def test_bucketed_rolling_equals_brute_force(spark, bucket_seconds):
+@pytest.mark.parametrize("bucket_seconds, ranges", [(1, None), (7, None), (60, None), (100000, None), (None, 3), (None, 40)])
+def test_bucketed_rolling_equals_brute_force(spark, bucket_seconds, ranges):
     rnd = random.Random(7)
     base = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
     rows = []
@@ -38,8 +39,10 @@ def test_bucketed_rolling_equals_brute_force(spark, bucket_seconds):
         ts = base + dt.timedelta(seconds=rnd.choice([i, i, i // 3, i + 30]))
         rows.append((coin, price, ts, i % 3, i))
     df = spark.createDataFrame(rows, "coin string, price double, broker_ts timestamp, partition int, offset bigint")
-    got = {(r.partition, r.offset): (r.pct_change, r.rolling_avg, r.volatility)
-           for r in rolling_metrics(df, bucket_seconds=bucket_seconds).collect()}
+    found = (rolling_metrics(df, bucket_seconds=bucket_seconds) if bucket_seconds else
+             rolling_metrics_by_ranges(df.unionAll(df.limit(50)), new_work_dir(spark, "rolling"), drop_copies=True, ranges=ranges))
+    assert found.count() == len(rows)
+    got = {(r.partition, r.offset): (r.pct_change, r.rolling_avg, r.volatility) for r in found.collect()}
     want = brute_force(rows)
     assert got.keys() == want.keys()
     for k, (p, a, v) in want.items():
@@ -104,3 +107,18 @@ def test_hot_coin_is_spread_over_tasks(spark):
     hot_tasks = out.where("coin = 'hot'").select("task").distinct().count()
     assert hot_tasks > 1
     assert out.count() == 30_000
+
+
+def test_ranges_split_a_coin_that_crowds_into_one_moment(spark):
+    # made-up ticks: nine tenths of them are one coin's, all within one hour, most in one second
+    base = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    rows = [("busy" if i % 10 else f"c{i % 70}", 1e9 if i == 5001 else 0.1, base + dt.timedelta(seconds=max(0, i - 15_000)), i % 3, i)
+            for i in range(20_000)]
+    df = spark.createDataFrame(rows, "coin string, price double, broker_ts timestamp, partition int, offset bigint")
+    work = new_work_dir(spark, "rolling")
+    found = rolling_metrics_by_ranges(df, work, ranges=16)
+    sizes = [r["count"] for r in spark.read.parquet(f"{work}/ranges").groupBy("part").count().collect()]
+    assert len(sizes) == 16 and max(sizes) < 2 * 20_000 / 16
+    # The one wild price shows in the five ticks that hold it, then leaves no trace.
+    assert found.where("volatility > 0").count() == 5
+    assert found.where("rolling_avg > 0.2").count() == 5

@@ -17,6 +17,9 @@ RESPONSES = [
     (6, "p", 200, '[{"id":"d","current_price":"2.5","total_volume":3.5,"market_cap":7,'
                   '"price_change_percentage_24h":-1}, {"id":"d","current_price":2}]', T0),  # landed twice
     (7, "q", 500, "<html>oops</html>", T0),
+    (8, "r", 200, "[{'id':'a'}]", T0),                                   # not standard JSON
+    (9, "r", 200, '[{"id":"a"},"{}"]', T0),                              # a string that looks like an object
+    (10, "r", 200, '[{"id":"e","id":"f"}]', T0),
 ]
 
 
@@ -35,10 +38,11 @@ def test_snapshot_ticks(spark):
         (1, 1, "b", None, None, None, None, stamp),
         (6, 0, "d", None, 7, None, -1.0, stamp),
         (6, 1, "d", 2.0, None, None, None, stamp),
+        (10, 0, "f", None, None, None, None, stamp),
     ]
 
 
 def test_status_counts(spark):
     got = {(r.poller, r.status_code): (r.responses, r.quotes, r.priced_quotes, r.unreadable)
            for r in status_counts(unique_responses(frame(spark))).collect()}
-    assert got == {("p", 200): (5, 4, 2, 2), ("p", 429): (1, 0, 0, 1), ("q", 500): (1, 0, 0, 1)}
+    assert got == {("p", 200): (5, 4, 2, 2), ("p", 429): (1, 0, 0, 1), ("q", 500): (1, 0, 0, 1), ("r", 200): (3, 3, 0, 1)}

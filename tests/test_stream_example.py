@@ -78,9 +78,7 @@ def test_update_mode_lateness_watermark_restart(spark):
     assert closed == {"00:00": (15.0, 10.0, 20.0, 7.071068), "00:01": (30.0, 30.0, 30.0, None)}
 
 
-def test_console_sink_runs_in_complete_mode(spark):
-    # Spark's console sink prints from the JVM, outside pytest's capture;
-    # the query's progress shows what it consumed.
+def test_console_prints_every_window_of_each_batch(spark, capfd):
     folder = tempfile.mkdtemp(prefix="console-")
     work = tempfile.mkdtemp(prefix="console-run-")
     write_batch(spark, folder, 0, BATCHES[0] + BATCHES[1])
@@ -88,4 +86,5 @@ def test_console_sink_runs_in_complete_mode(spark):
     query = windows.start_console(stream, None, work + "/cp")
     drain(query)
     assert sum(p["numInputRows"] for p in query.recentProgress) == 3
-    assert "Console" in query.recentProgress[0]["sink"]["description"]
+    printed = [line for line in capfd.readouterr().out.splitlines() if line.startswith("Row(start=")]
+    assert len(printed) == 1 and printed[0].endswith("| a | 20.0 | 10.0 | 30.0 | 10.0")

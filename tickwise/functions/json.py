@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 _NON_STRING_TEXT = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|[\[{].*)$"
 
 # Options for every decode: no NaN/Infinity words, standard JSON only.
-JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
 def as_text(col: Column | str) -> Column:
@@ -41,8 +41,7 @@ def is_json_object(text: Column) -> Column:
     """True when ``text`` is exactly one complete JSON object.
 
     NULL, empty, truncated, plain text, arrays, scalars and an object followed
-    by more text all give False. The wrapped-array length check makes Jackson
-    read the value to its end, so truncation and trailing text are caught.
+    by more text all give False, as does text that is not standard JSON.
     """
     starts = text.rlike(r"^[\t\n\r ]*\{")
     ends = text.rlike(r"\}[\t\n\r ]*$")
@@ -54,8 +53,10 @@ def is_one_value(text: Column) -> Column:
 
     A bracket too many would close the wrapping array early, so a second
     element is put behind the text: it is only counted if the array is still open.
+    The text is read with the decoder's own options, so both accept the same.
     """
-    return F.call_function("json_array_length", F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), T.ArrayType(T.StringType()), JSON_OPTIONS)
+    return F.size(elements) == 2
 
 
 def _field_variant_type(text: Column, field: str) -> Column:
@@ -125,7 +126,9 @@ def decode_into(df: DataFrame, text: Column, schema: T.StructType, prefix: str =
     ok = F.coalesce((F.size(arr) == 1) & arr[0].isNotNull() & txt.rlike(r"\}[\t\n\r ]*$")
                     & (~txt.rlike(r"\}[\t\n\r ]*\]") | is_one_value(txt)),
                     F.lit(False))
-    parsed = arr[0]
+    # A column of its own, so that the fields do not each work it out again.
+    staged = staged.withColumn("__json_ok", ok)
+    ok, parsed = F.col("__json_ok"), arr[0]
     fields = []
     for f in schema.fields:
         value = parsed.getField(f.name)

@@ -4,12 +4,14 @@ Per tick: ``pct_change`` against the coin's previous price, ``rolling_avg``
 of the last ``n`` prices and their sample deviation once ``min_obs`` exist.
 
 A plain ``Window.partitionBy('coin')`` would put every tick of a coin into
-one task; a coin holding a third of the topic would then sort a third of the
-data alone. Instead the window runs per (coin, time bucket) of arrival, which
-spreads a busy coin over many tasks. Only the first ``n - 1`` rows of each
-bucket need rows from earlier buckets; those are recomputed exactly from a
-small "edge" set holding the first and last ``n - 1`` rows of every bucket,
-whose size depends on the number of buckets, not on the number of ticks.
+one task; a coin holding most of the topic would then sort most of the data
+alone. Instead the window runs per coin and bucket, a stretch of arrival
+order: either an hour, which costs no extra pass, or a range of about equal
+row count (:func:`rolling_metrics_by_ranges`), which also splits a coin whose
+ticks crowd into a few hours. Only the first ``n - 1`` rows of each bucket need
+rows from earlier buckets; those are recomputed exactly from a small "edge" set
+holding the first and last ``n - 1`` rows of every bucket, whose size depends
+on the number of buckets, not on the number of ticks.
 """
 
 from __future__ import annotations
@@ -17,7 +19,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.operators.numbering import in_ranges
+from tickwise.session import stored
+
 ORDER = ["broker_ts", "partition", "offset"]
+MEASURES = ["pct_change", "rolling_avg", "volatility"]
 
 
 def _measures(w: Window, n: int, min_obs: int, price: Column) -> dict[str, Column]:
@@ -43,9 +49,26 @@ def rolling_metrics(ticks: DataFrame, n: int = 5, min_obs: int = 3,
     record are removed inside the same shuffle that groups the buckets (the
     copies land in the same task), so deduplication costs no extra exchange.
     """
-    price = F.col("price")
     bucket_us = bucket_seconds * 1_000_000
-    t = ticks.withColumn("bucket", F.floor(F.unix_micros("broker_ts") / F.lit(bucket_us)))
+    bucketed = ticks.withColumn("bucket", F.floor(F.unix_micros("broker_ts") / F.lit(bucket_us)))
+    return _over_buckets(bucketed, n, min_obs, drop_copies).select(*ticks.columns, *MEASURES)
+
+
+def rolling_metrics_by_ranges(ticks: DataFrame, work: str, n: int = 5, min_obs: int = 3, drop_copies: bool = False,
+                              ranges: int | None = None) -> DataFrame:
+    """As :func:`rolling_metrics`, with buckets of about equal row count however ticks are spread over coins and time.
+
+    The ticks are written to ``work`` once as they come and once in ranges, so
+    that finding the ranges' bounds does not decode them again.
+    """
+    rows = stored(ticks.select("coin", "broker_ts", "partition", "offset", "price"), f"{work}/ticks")
+    ranged = in_ranges(rows, ["coin", *ORDER], f"{work}/ranges", ranges).withColumnRenamed("part", "bucket")
+    return _over_buckets(ranged, n, min_obs, drop_copies).select(*rows.columns, *MEASURES)
+
+
+def _over_buckets(t: DataFrame, n: int, min_obs: int, drop_copies: bool) -> DataFrame:
+    """Rolling measures of ticks with a ``bucket`` that rises with each coin's arrival order."""
+    price = F.col("price")
     if drop_copies:
         t = t.repartition("coin", "bucket").distinct()
     within = Window.partitionBy("coin", "bucket").orderBy(*ORDER)
@@ -56,8 +79,7 @@ def rolling_metrics(ticks: DataFrame, n: int = 5, min_obs: int = 3,
 
     across = Window.partitionBy("coin").orderBy(*ORDER)
     edge = (t.where((F.col("idx") < n) | F.col("is_tail"))
-             .drop("pct_change", "rolling_avg", "volatility")
+             .drop(*MEASURES)
              .withColumns(_measures(across, n, min_obs, price))
              .where(F.col("idx") < n))
-    cols = [c for c in ticks.columns] + ["pct_change", "rolling_avg", "volatility"]
-    return inner.select(*cols).unionByName(edge.select(*cols))
+    return inner.unionByName(edge)

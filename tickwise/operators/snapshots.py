@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickwise.functions.json import decode_into, decode_object, is_one_value
+from tickwise.functions.json import JSON_OPTIONS, decode_into, decode_object, is_one_value
 from tickwise.functions.times import format_tick_time
 from tickwise.schemas import QUOTE
 
@@ -33,11 +33,13 @@ def is_json_array(text: Column) -> Column:
 def array_elements(text: Column) -> Column:
     """The elements of a complete JSON array as raw JSON texts (NULL otherwise)."""
     return F.when(is_json_array(text),
-                  F.from_json(text, T.ArrayType(T.StringType()), {"mode": "PERMISSIVE"}))
+                  F.from_json(text, T.ArrayType(T.StringType()), JSON_OPTIONS))
 
 
-def _is_object_text(e: Column) -> Column:
-    return e.rlike(r"^[\t\n\r ]*\{")
+def holds_only_objects(text: Column) -> Column:
+    """True when every element of a JSON array is an object; a string that looks like one is not."""
+    objects = F.from_json(text, T.ArrayType(T.MapType(T.StringType(), T.StringType())), JSON_OPTIONS)
+    return F.coalesce(F.forall(objects, lambda x: x.isNotNull()), F.lit(False))
 
 
 def unique_responses(responses: DataFrame) -> DataFrame:
@@ -54,10 +56,7 @@ def snapshot_ticks(responses: DataFrame) -> DataFrame:
     as the tick's time.
     """
     elements = array_elements(F.col("body"))
-    # A JSON string may look like an object once its quotes are gone, so the types are asked for too.
-    kinds = F.call_function("schema_of_variant", F.call_function("try_parse_json", F.col("body")))
-    ok = (F.col("status_code") == 200) & kinds.startswith("ARRAY<OBJECT<") & F.coalesce(
-        F.forall(elements, _is_object_text), F.lit(False))
+    ok = (F.col("status_code") == 200) & holds_only_objects(F.col("body"))
     exploded = (responses.where(ok)
                 .select("response_id", "fetched_at", F.posexplode(elements).alias("position", "element")))
     quote = decode_into(exploded, F.col("element"), QUOTE, prefix="q_")

@@ -1,8 +1,8 @@
 """Where the input tables of a data folder live.
 
 A data folder holds one Parquet file (or folder) per table, named after the
-table with ``.parquet`` behind it: ``price_messages``, ``metric_messages``, ``market_responses``,
-``metrics_log`` and ``daily_summaries``.
+table with ``.parquet`` behind it: ``price_messages``, ``busy_price_messages``, ``metric_messages``,
+``market_responses``, ``metrics_log``, ``daily_summaries`` and ``metrics_table_reads``.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from tickwise.sources.tables import (read_metrics_table, read_responses,
 from tickwise.sources.topics import read_topic
 
 PRICE_TOPIC = "price_messages"
+BUSY_PRICE_TOPIC = "busy_price_messages"
 METRICS_TOPIC = "metric_messages"
 RESPONSES = "market_responses"
 METRICS_TABLE = "metrics_log"

@@ -16,14 +16,15 @@ import datetime as dt
 from tickwise.operators import reports
 from tickwise.operators.metrics_wire import decode_window_metrics, encode_window_metrics
 from tickwise.operators.rolling import rolling_metrics as rolling_over
+from tickwise.operators.rolling import rolling_metrics_by_ranges
 from tickwise.operators.ticks import (decode_tick_messages, decode_ticks, decode_ticks_with_key,
                                       encode_ticks, quarantine, retry_groups)
 from tickwise.operators.windows import window_metrics
 from tickwise.plans import defaults
-from tickwise.plans.layout import metrics_table, metrics_topic, price_topic
+from tickwise.plans.layout import BUSY_PRICE_TOPIC, metrics_table, metrics_topic, price_topic, table_path
 from tickwise.schemas import TICK_FIELDS
 from tickwise.session import new_work_dir
-from tickwise.sources.topics import (as_messages, read_topic_folder, unique_records,
+from tickwise.sources.topics import (as_messages, read_topic, read_topic_folder, unique_records,
                                      write_topic_folder)
 
 
@@ -78,9 +79,20 @@ def window_metrics_1d(spark: SparkSession, folder: str) -> DataFrame:
 def priced_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Ticks with a price, in the shape the rolling operator reads (copies kept;
     the rolling operator drops them in its own shuffle)."""
-    return (decode_ticks(price_topic(spark, folder))
-            .where(F.col("price_usd").isNotNull())
-            .select("partition", "offset", "broker_ts", "coin", F.col("price_usd").alias("price")))
+    return with_price(decode_ticks(price_topic(spark, folder)))
+
+
+def with_price(ticks: DataFrame) -> DataFrame:
+    """Decoded ticks that carry a price, narrowed to what the rolling operators read."""
+    return ticks.where(F.col("price_usd").isNotNull()).select(
+        "partition", "offset", "broker_ts", "coin", F.col("price_usd").alias("price"))
+
+
+def rolling_metrics_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling metrics of the busy tick topic, where one coin has most of the ticks."""
+    ticks = with_price(decode_ticks(read_topic(spark, table_path(folder, BUSY_PRICE_TOPIC))))
+    found = rolling_metrics_by_ranges(ticks, new_work_dir(spark, "rolling-ranges"), drop_copies=True)
+    return found.select("partition", "offset", "coin", "price", "pct_change", "rolling_avg", "volatility")
 
 
 def rolling_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,6 +285,8 @@ SELECT "partition", "offset", coin, price,
 FROM r
 """
 
+ROLLING_METRICS_BUCKETS_SQL = ROLLING_METRICS_SQL.replace("price_messages", "busy_price_messages")
+
 TICK_PCT_CHANGE_SQL = ("SELECT \"partition\", \"offset\", coin, price, pct_change FROM ("
                        + ROLLING_METRICS_SQL + ")")
 
