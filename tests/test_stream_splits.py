@@ -9,22 +9,23 @@ from pyspark.sql import functions as F
 
 from tickwise.plans import tick_jobs, topic_jobs
 from tickwise.sources.topics import read_topic, read_topic_stream
+from tickwise.sources.versions import VersionedTable
 from tickwise.streaming import consumers, rolling, ticks, windows
 from tickwise.streaming.runner import drain
 
 from .oracle import assert_frames_match, duckdb_frame
 
 
-def split_topic(spark, table, parts, reverse=False):
-    """Write the landed topic as ``parts`` files in arrival order (or reversed)."""
+def split_topic(spark, table, parts, reverse=False, by_partition=False):
+    """Write the landed topic as ``parts`` files in arrival order (or reversed), or one file per topic partition."""
     src = read_topic(spark, table)
     folder = tempfile.mkdtemp(prefix="topic-split-")
     staged = os.path.join(folder, "staged")
     # A single-partition sort is fine here: the test input is a few thousand rows.
-    (src.withColumn("slice", F.ntile(parts).over(Window.orderBy("timestamp", "partition", "offset")))
-     .write.partitionBy("slice").parquet(staged))
+    slice_ = F.col("partition") + 1 if by_partition else F.ntile(parts).over(Window.orderBy("timestamp", "partition", "offset"))
+    src.withColumn("slice", slice_).repartition(1).write.partitionBy("slice").parquet(staged)
     files = []
-    for i in range(1, parts + 1):
+    for i in sorted(int(name.partition("=")[2]) for name in os.listdir(staged) if name.startswith("slice=")):
         d = os.path.join(staged, f"slice={i}")
         files += [os.path.join(d, f) for f in sorted(os.listdir(d)) if f.endswith(".parquet")]
     if reverse:
@@ -42,10 +43,10 @@ def feed(folder, files, mtime_base):
     return src
 
 
-@pytest.mark.parametrize("reverse", [False])
-def test_window_and_rolling_streams_split_and_restart(spark, sf0001, reverse):
+@pytest.mark.parametrize("order", ["arrival", "reversed", "by partition"])
+def test_window_and_rolling_streams_split_and_restart(spark, sf0001, order):
     table = os.path.join(sf0001, "price_messages.parquet")
-    folder, files = split_topic(spark, table, 5, reverse)
+    folder, files = split_topic(spark, table, 4, order == "reversed", order == "by partition")
     work = tempfile.mkdtemp(prefix="stream-run-")
     half = len(files) // 2
     for chunk, base in ((files[:half], 0), (files[half:], 100)):
@@ -56,9 +57,7 @@ def test_window_and_rolling_streams_split_and_restart(spark, sf0001, reverse):
         drain(rolling.start_rolling_fanout(records, work + "/rt", work + "/rolling", work + "/cp-r"))
     assert_frames_match(windows.last_published(spark, work + "/topic"),
                         duckdb_frame(sf0001, tick_jobs.METRICS_ENVELOPE_SQL))
-    got = spark.read.parquet(work + "/rolling").select(
-        "partition", "offset", "coin", "price", "pct_change", "rolling_avg", "volatility")
-    assert_frames_match(got, duckdb_frame(sf0001, tick_jobs.ROLLING_METRICS_SQL))
+    assert_frames_match(rolling.read_rolling(spark, work + "/rolling"), duckdb_frame(sf0001, tick_jobs.ROLLING_METRICS_SQL))
 
 
 def test_upsert_and_archive_out_of_order(spark, sf0001):
@@ -72,7 +71,7 @@ def test_upsert_and_archive_out_of_order(spark, sf0001):
         drain(ticks.start_archive(read_topic_stream(spark, src, 1), work + "/arch", work + "/cp-a"))
         drain(consumers.start_metrics_consumer(read_topic_stream(spark, src, 1), work + "/log",
                                                work + "/cp-c"))
-    up = spark.read.schema(consumers.UPSERT_TABLE).parquet(work + "/up").select(
+    up = consumers.read_upserted(spark, work + "/up").select(
         "coin", "window_start", "window_end", "avg_price", "min_price", "max_price", "volatility")
     assert_frames_match(up, duckdb_frame(sf0001, topic_jobs.METRICS_TOPIC_LATEST_SQL))
     arch = spark.read.parquet(work + "/arch")
@@ -83,6 +82,32 @@ def test_upsert_and_archive_out_of_order(spark, sf0001):
     assert log.select("id").distinct().count() == log.count()
 
 
+def test_upsert_loses_nothing_when_a_batch_fails_midway(spark, sf0001, monkeypatch):
+    table = os.path.join(sf0001, "metric_messages.parquet")
+    folder, files = split_topic(spark, table, 3)
+    work = tempfile.mkdtemp(prefix="stream-run-")
+    src = feed(folder, files, 0)
+
+    def run():
+        drain(consumers.start_upsert(spark, read_topic_stream(spark, src, 1), work + "/up", work + "/cp"))
+
+    commit, calls = VersionedTable._commit, []
+
+    def fail_once(self, versions):
+        calls.append(1)
+        if len(calls) == 2:
+            raise OSError("storage lost between the files and their record (made up for the test)")
+        commit(self, versions)
+
+    monkeypatch.setattr(VersionedTable, "_commit", fail_once)
+    with pytest.raises(Exception, match="storage lost"):
+        run()
+    run()
+    up = consumers.read_upserted(spark, work + "/up").select(
+        "coin", "window_start", "window_end", "avg_price", "min_price", "max_price", "volatility")
+    assert_frames_match(up, duckdb_frame(sf0001, topic_jobs.METRICS_TOPIC_LATEST_SQL))
+
+
 def test_other_streams_split_and_restart(spark, sf0001):
     table = os.path.join(sf0001, "price_messages.parquet")
     folder, files = split_topic(spark, table, 4)

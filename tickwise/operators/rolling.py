@@ -66,20 +66,31 @@ def rolling_metrics_by_ranges(ticks: DataFrame, work: str, n: int = 5, min_obs:
     return _over_buckets(ranged, n, min_obs, drop_copies).select(*rows.columns, *MEASURES)
 
 
-def _over_buckets(t: DataFrame, n: int, min_obs: int, drop_copies: bool) -> DataFrame:
+def revised_metrics(ticks: DataFrame, n: int = 5, min_obs: int = 3, bucket_seconds: int = 3600) -> DataFrame:
+    """Rolling metrics of those ticks whose last ``n`` prices hold a new one (``is_new``), the tick itself included."""
+    bucketed = ticks.withColumn("bucket", F.floor(F.unix_micros("broker_ts") / F.lit(bucket_seconds * 1_000_000)))
+    return _over_buckets(bucketed, n, min_obs, False, F.col("is_new")).where("touched").select(*ticks.columns, *MEASURES)
+
+
+def _over_buckets(t: DataFrame, n: int, min_obs: int, drop_copies: bool, is_new: Column | None = None) -> DataFrame:
     """Rolling measures of ticks with a ``bucket`` that rises with each coin's arrival order."""
     price = F.col("price")
+
+    def measures(w: Window) -> dict[str, Column]:
+        touched = {} if is_new is None else {"touched": F.max(is_new).over(w.rowsBetween(-(n - 1), 0))}
+        return _measures(w, n, min_obs, price) | touched
+
     if drop_copies:
         t = t.repartition("coin", "bucket").distinct()
     within = Window.partitionBy("coin", "bucket").orderBy(*ORDER)
     t = (t.withColumn("idx", F.row_number().over(within))
           .withColumn("is_tail", F.lead(F.lit(1), n - 1).over(within).isNull())
-          .withColumns(_measures(within, n, min_obs, price)))
+          .withColumns(measures(within)))
     inner = t.where(F.col("idx") >= n)
 
     across = Window.partitionBy("coin").orderBy(*ORDER)
     edge = (t.where((F.col("idx") < n) | F.col("is_tail"))
-             .drop(*MEASURES)
-             .withColumns(_measures(across, n, min_obs, price))
+             .drop(*MEASURES, "touched")
+             .withColumns(measures(across))
              .where(F.col("idx") < n))
     return inner.unionByName(edge)

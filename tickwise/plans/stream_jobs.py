@@ -59,13 +59,12 @@ def stream_watermarked_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rolling_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Legacy stream: rolling metrics per tick, fanned out to a topic and a table;
-    returns the table."""
+    """Rolling metrics per tick, fanned out to a topic and a table; returns the
+    latest revision of every tick."""
     work = new_work_dir(spark, "rolling-stream")
     drain(rolling.start_rolling_fanout(_price_stream(spark, folder), work + "/rolling_topic",
                                        work + "/rolling_metrics", work + "/checkpoint"))
-    return spark.read.parquet(work + "/rolling_metrics").select(
-        "partition", "offset", "coin", "price", "pct_change", "rolling_avg", "volatility")
+    return rolling.read_rolling(spark, work + "/rolling_metrics")
 
 
 def metrics_consumer_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,8 +82,7 @@ def metrics_topic_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "metrics-upsert")
     drain(consumers.start_upsert(spark, _metrics_stream(spark, folder), work + "/windows",
                                  work + "/checkpoint"))
-    return spark.read.schema(consumers.UPSERT_TABLE).parquet(work + "/windows").select(
-        *WINDOW_METRIC_FIELDS)
+    return consumers.read_upserted(spark, work + "/windows").select(*WINDOW_METRIC_FIELDS)
 
 
 def stream_tick_dedup(spark: SparkSession, folder: str) -> DataFrame:

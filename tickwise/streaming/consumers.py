@@ -10,38 +10,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.operators.daily import utc_date
 from tickwise.operators.metrics_wire import decode_window_metrics
+from tickwise.operators.numbering import in_ranges, place_in_group
 from tickwise.schemas import WINDOW_METRIC, WINDOW_METRIC_FIELDS
+from tickwise.session import new_work_dir
+from tickwise.sources.files import remove_own
+from tickwise.sources.versions import VersionedTable
 from tickwise.streaming.runner import for_each_batch, start
 
-# Ids: the batch number in the high bits, then the range partition and the
-# row's place in it; rows per partition and partitions per batch are bounded.
-_ROW_BITS = 30
-_PARTITION_BITS = 10
-ID_PARTITIONS = 1 << _PARTITION_BITS
+# Ids: the batch number in the high bits, the row's place in its batch below.
+_PLACE_BITS = 40
 
 ARRIVAL = ["broker_ts", "partition", "offset"]
 
-# The upsert table: the window metric, the arrival position of the record
-# that wrote it, and the date partition.
+# The upsert table: the window metric and the arrival position of the record that wrote it.
 UPSERT_TABLE = T.StructType(list(WINDOW_METRIC.fields) + [
     T.StructField("broker_ts", T.TimestampType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("window_date", T.DateType())])
+    T.StructField("offset", T.LongType())])
 
 
-def with_surrogate_ids(batch: DataFrame, batch_id: int, partitions: int = 64) -> DataFrame:
+def with_surrogate_ids(batch: DataFrame, batch_id: int, work: str, ranges: int | None = None) -> DataFrame:
     """Give each row a unique id rising with arrival within the batch, and
     above every id of earlier batches.
 
-    The batch is range-partitioned on arrival order and sorted within each
-    partition, so ids come from the partition number and the row's place,
-    without a single-task global sort.
+    Rows are written to ``work`` in ranges of arrival order and numbered by
+    counting the rows of earlier ranges, so no task sorts the whole batch.
     """
-    parts = min(partitions, ID_PARTITIONS)
-    ordered = batch.repartitionByRange(parts, *ARRIVAL).sortWithinPartitions(*ARRIVAL)
-    pid = F.spark_partition_id().cast("long")
-    row_in_part = F.monotonically_increasing_id() - pid * F.lit(1 << 33)
-    base = F.lit(batch_id).cast("long") * F.lit(1 << (_ROW_BITS + _PARTITION_BITS))
-    return ordered.withColumn("id", base + pid * F.lit(1 << _ROW_BITS) + row_in_part)
+    placed = place_in_group(in_ranges(batch, ARRIVAL, work, ranges), [], ARRIVAL)
+    too_many = F.raise_error(F.lit("a micro-batch holds more rows than ids are kept for")).cast("long")
+    place = F.when(F.col("place") < 1 << _PLACE_BITS, F.col("place")).otherwise(too_many)
+    return placed.withColumn("id", F.lit(batch_id << _PLACE_BITS).cast("long") + place).drop("place", "part")
 
 
 # The consumed metrics table: record position, the metrics table's columns,
@@ -80,7 +77,8 @@ def start_metrics_consumer(records: DataFrame, table_path: str, checkpoint: str,
         decoded = decoded.dropDuplicates(["partition", "offset"])
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        rows = with_surrogate_ids(batch, batch_id).select(
+        work = new_work_dir(spark, "consumed-batch")
+        rows = with_surrogate_ids(batch, batch_id, work).select(
             "partition", "offset", "id", *WINDOW_METRIC_FIELDS,
             F.current_timestamp().alias("inserted_at"),
             utc_date("window_start").alias("window_date"),
@@ -90,6 +88,7 @@ def start_metrics_consumer(records: DataFrame, table_path: str, checkpoint: str,
             writer.insertInto(table_name, overwrite=True)
         else:
             writer.partitionBy("window_date", "batch_id").parquet(table_path)
+        remove_own(spark, work)
 
     return start(for_each_batch(decoded, append, "append"), checkpoint, trigger)
 
@@ -109,29 +108,25 @@ def start_upsert(spark: SparkSession, records: DataFrame, table_path: str, check
     window_start, so a newer revision replaces an older one and never the
     reverse.
 
-    The table is partitioned by the UTC date of window_start. Only the dates a
-    batch touches are read and rewritten (dynamic partition overwrite); the
-    merged rows are checkpointed before the overwrite so the write does not
-    depend on the files it replaces. Merging is idempotent, so a rerun batch
-    changes nothing.
+    The table is kept in parts by the UTC date of window_start. A batch writes the
+    dates it touches to new files and then commits them together, so a crash at
+    any point leaves the table as it was; read it with :func:`read_upserted`.
+    Merging is idempotent, so a rerun batch changes nothing.
     """
     decoded = (decode_window_metrics(records.withColumnRenamed("timestamp", "broker_ts"),
                                      keep=("partition", "offset", "broker_ts"))
                .where(F.col("coin").isNotNull() & F.col("window_start").isNotNull()))
-    # Create the (empty) table first, so every batch can read it.
-    (spark.createDataFrame([], UPSERT_TABLE).write.mode("append")
-     .partitionBy("window_date").parquet(table_path))
+    table = VersionedTable(spark, table_path, UPSERT_TABLE)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = batch.withColumn("window_date", utc_date("window_start"))
-        dates = [r.window_date for r in incoming.select("window_date").distinct().collect()]
-        if not dates:
-            return
-        current = (spark.read.schema(UPSERT_TABLE).parquet(table_path)
-                   .where(F.col("window_date").isin(dates)))
-        merged = merge_latest(current, incoming).withColumn("window_date", utc_date("window_start"))
-        merged = merged.checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("window_date").parquet(table_path))
+        day = utc_date("window_start").cast("string")
+        dates = [row.day for row in batch.select(day.alias("day")).distinct().collect()]
+        if dates:
+            table.replace_parts(merge_latest(table.read(parts=dates), batch).withColumn("day", day), "day")
 
     return start(for_each_batch(decoded, merge, "append"), checkpoint, trigger)
+
+
+def read_upserted(spark: SparkSession, table_path: str) -> DataFrame:
+    """The committed content of a table that :func:`start_upsert` keeps."""
+    return VersionedTable(spark, table_path, UPSERT_TABLE).read()

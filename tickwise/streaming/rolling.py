@@ -1,87 +1,111 @@
-"""Streaming rolling metrics with per-coin state.
-
-Spark does not allow ``lag`` or row frames on a stream, so each coin keeps
-its last ``n - 1`` prices in checkpointed group state
-(``applyInPandasWithState``). Within a micro-batch a coin's ticks are sorted
-by arrival and computed with vectorised pandas rolling windows; the state
-carries the frame across batches and restarts. State per coin is a handful
-of doubles, and keys never expire, as coins keep ticking.
+"""Streaming rolling metrics that stay right whatever order ticks arrive in.
+
+Rolling metrics follow broker order, but a micro-batch can hold ticks that belong
+before stored ones: files are read out of order, or topic partitions run apart. Each
+such tick changes the metrics of up to four later ones. The stream therefore revises:
+a micro-batch emits its own ticks and every stored tick whose last prices it
+changed, and readers take the latest revision of each.
+
+The neighbours of new ticks come from two places. The first and last four ticks of
+every coin and day are kept in a small table with commit records; ticks in broker
+order need nothing else. Only for coins and days with late ticks are the stored ticks
+of that day read again. Both survive a restart, and a retried micro-batch gives the
+same result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tickwise.operators.daily import utc_date
+from tickwise.operators.rolling import MEASURES, ORDER, revised_metrics
 from tickwise.operators.ticks import decode_ticks
 from tickwise.sources.topics import TopicSink, as_messages, as_sink
+from tickwise.sources.versions import VersionedTable
 from tickwise.streaming.runner import for_each_batch, start
 
-ROLLING_OUTPUT = ("partition int, offset long, coin string, price double, pct_change double, "
-                  "rolling_avg double, volatility double")
-ROLLING_STATE = "prices array<double>"
 ROLLING_TOPIC = "crypto_rolling_metrics"
+_TICK = "coin string, broker_ts timestamp, partition int, offset bigint, price double"
+_TICK_COLUMNS = ["coin", *ORDER, "price"]
+#: The rolling table: ticks with their metrics; a tick's latest ``batch_id`` holds its latest revision.
+ROLLING_TABLE = f"{_TICK}, pct_change double, rolling_avg double, volatility double, day date, batch_id bigint"
+
+
+def _same_coin_day(a: DataFrame, b: DataFrame) -> Column:
+    return a["coin"].eqNullSafe(b["coin"]) & (a["day"] == b["day"])
+
 
+def day_ends(ticks: DataFrame, n: int) -> DataFrame:
+    """The first and last ``n - 1`` ticks of every coin and day."""
+    by_day = Window.partitionBy("coin", "day")
+    ends = []
+    for order in (ORDER, [F.desc(c) for c in ORDER]):
+        ranked = ticks.withColumn("rank", F.row_number().over(by_day.orderBy(*order)))
+        ends.append(ranked.where(F.col("rank") < n).drop("rank"))
+    return ends[0].unionByName(ends[1]).distinct()
 
-def rolling_update(n: int = 5, min_obs: int = 3):
-    """The per-coin state function: extend the carried prices with this batch's."""
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        history = list(state.get[0]) if state.exists else []
-        frame = pd.concat(list(batches), ignore_index=True)
-        frame = frame.sort_values(["broker_ts", "partition", "offset"], kind="stable")
-        prices = pd.Series(history + frame["price"].tolist(), dtype="float64")
-        previous = prices.shift(1)
-        pct = (prices - previous) / previous
-        pct[previous == 0] = np.nan
-        avg = prices.rolling(n, min_periods=1).mean()
-        vol = prices.rolling(n, min_periods=min_obs).std(ddof=1)
-        k = len(history)
-        out = pd.DataFrame({
-            "partition": frame["partition"].to_numpy(dtype="int32"),
-            "offset": frame["offset"].to_numpy(dtype="int64"),
-            "coin": key[0],
-            "price": frame["price"].to_numpy(dtype="float64"),
-            "pct_change": pct.iloc[k:].to_numpy(),
-            "rolling_avg": avg.iloc[k:].to_numpy(),
-            "volatility": vol.iloc[k:].to_numpy(),
-        })
-        state.update(([float(p) for p in prices.iloc[-(n - 1):]],))
-        yield out
-    return update
-
-
-def rolling_stream(records: DataFrame, n: int = 5, min_obs: int = 3, dedup: bool = True) -> DataFrame:
-    """Per tick with a price: return, rolling mean and deviation, in arrival order."""
-    ticks = (decode_ticks(records).where(F.col("price_usd").isNotNull())
-             .select("partition", "offset", "broker_ts", "coin", F.col("price_usd").alias("price")))
-    if dedup:
-        ticks = ticks.dropDuplicates(["partition", "offset"])
-    return ticks.groupBy("coin").applyInPandasWithState(
-        rolling_update(n, min_obs), ROLLING_OUTPUT, ROLLING_STATE, "append",
-        GroupStateTimeout.NoTimeout)
+
+def revisions(new: DataFrame, stored: DataFrame, ends: DataFrame, n: int = 5, min_obs: int = 3) -> tuple[DataFrame, DataFrame]:
+    """What a micro-batch of ticks changes: the rolling metrics to emit, and the new ends of its coins and days.
+
+    ``stored`` holds the ticks of earlier batches on the batch's days, ``ends``
+    those of :func:`day_ends` for all days. All have ``coin, broker_ts,
+    partition, offset, price, day``. Ticks stored before are not new.
+    """
+    place = F.struct(*ORDER)
+    first = new.groupBy("coin", "day").agg(F.min(place).alias("first"))
+    last = ends.groupBy("coin", "day").agg(F.max(place).alias("last"))
+    late = first.join(last, _same_coin_day(first, last) & (first["first"] <= last["last"]), "left_semi")
+    around = stored.join(late, _same_coin_day(stored, late), "left_semi").distinct()
+    fresh = new.join(around, ["partition", "offset"], "left_anti").select(*new.columns)
+    # After a retry the ends may already hold this batch's ticks; they are new all the same.
+    coins = new.select("coin").distinct()
+    known = (around.unionByName(ends.join(coins, ends["coin"].eqNullSafe(coins["coin"]), "left_semi")).distinct()
+             .join(fresh, ["partition", "offset"], "left_anti").select(*new.columns))
+    both = fresh.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+    days = new.select("day").distinct()
+    return revised_metrics(both, n, min_obs).drop("is_new"), day_ends(
+        fresh.unionByName(ends.join(F.broadcast(days), "day", "left_semi").join(fresh, ["partition", "offset"], "left_anti").select(*new.columns)), n)
 
 
 def start_rolling_fanout(records: DataFrame, topic: str | TopicSink, table_path: str, checkpoint: str,
-                         trigger: dict | None = None, dedup: bool = True) -> StreamingQuery:
-    """Legacy job: rolling metrics per tick, each record published without key to
-    the rolling topic and appended to the rolling table, in one pass per batch.
+                         trigger: dict | None = None, n: int = 5, min_obs: int = 3) -> StreamingQuery:
+    """Rolling metrics per tick, each record and each revision appended to the
+    rolling table and published without key to the rolling topic.
 
-    Both writes replace the batch's own partition on a retried batch.
+    Every write of a retried batch replaces what its first attempt wrote. The
+    table lies in ``table_path``, the ends of coins and days beside it.
     """
-    rolling = rolling_stream(records, dedup=dedup)
-    sink = as_sink(topic)
+    spark, sink = records.sparkSession, as_sink(topic)
+    ticks = decode_ticks(records).where(F.col("price_usd").isNotNull()).select(
+        "coin", *ORDER, F.col("price_usd").alias("price"), utc_date("broker_ts").alias("day"))
+    ends_table = VersionedTable(spark, f"{table_path.rstrip('/')}_day_ends", f"{_TICK}, day date")
+    # An empty table first, so that the first batch can read it.
+    spark.createDataFrame([], ROLLING_TABLE).write.mode("append").partitionBy("day", "batch_id").parquet(table_path)
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        new = batch.distinct()
+        days = [row.day for row in new.select("day").distinct().collect()]
+        if not days:
+            return
+        table = spark.read.schema(ROLLING_TABLE).parquet(table_path)
+        stored = table.where(F.col("day").isin(days) & (F.col("batch_id") < batch_id)).select(*_TICK_COLUMNS, "day")
+        changed, ends = revisions(new, stored, ends_table.read(), n, min_obs)
+        (changed.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*table.columns)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(table_path))
+        written = spark.read.schema(ROLLING_TABLE).parquet(table_path).where(F.col("batch_id") == batch_id)
+        payload = F.to_json(F.struct("coin", "price", *MEASURES), {"ignoreNullFields": "false"})
+        sink(as_messages(written.select(payload.alias("v")), ROLLING_TOPIC, None, "v"), batch_id)
+        ends_table.replace_parts(ends.withColumn("part", F.col("day").cast("string")), "part")
+
+    return start(for_each_batch(ticks, revise, "append"), checkpoint, trigger)
 
-    def fan_out(batch: DataFrame, batch_id: int) -> None:
-        payload = F.to_json(F.struct("coin", "price", "pct_change", "rolling_avg", "volatility"),
-                            {"ignoreNullFields": "false"})
-        sink(as_messages(batch.select(payload.alias("v")), ROLLING_TOPIC, None, "v"), batch_id)
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table_path))
 
-    return start(for_each_batch(rolling, fan_out, "append"), checkpoint, trigger)
+def read_rolling(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest revision of every tick in a rolling table."""
+    values = F.struct("coin", "price", *MEASURES)
+    latest = (spark.read.schema(ROLLING_TABLE).parquet(table_path).groupBy("partition", "offset")
+              .agg(F.max_by(values, "batch_id").alias("x")))
+    return latest.select("partition", "offset", "x.*")
