@@ -42,6 +42,11 @@ def previous_day(metrics: DataFrame, run_date: dt.date) -> DataFrame:
     return metrics.where(day)
 
 
+def as_stored_at(table: DataFrame, moment: dt.date) -> DataFrame:
+    """The rows that the table held at UTC midnight of ``moment``; rows without an insert time are left out."""
+    return table.where(F.col("inserted_at") < utc_midnight(moment))
+
+
 def extract_columns(metrics: DataFrame) -> DataFrame:
     """The seven window-metric columns (no id, no insert time)."""
     return metrics.select(*WINDOW_METRIC_FIELDS)

@@ -23,8 +23,9 @@ def in_ranges(rows: DataFrame, order: list[str | Column], path: str, ranges: int
     return stored(dealt.withColumn("part", F.spark_partition_id()), path)
 
 
-def place_in_group(ranged: DataFrame, group: list[str], order: list[str | Column], into: str = "place") -> DataFrame:
-    """Adds each row's place, from 1, among its group's rows.
+def place_in_group(ranged: DataFrame, group: list[str], order: list[str | Column], into: str = "place",
+                   ties: bool = False) -> DataFrame:
+    """Adds each row's place, from 1, among its group's rows; with ``ties``, equal rows share the first one's place.
 
     ``ranged`` comes from ``in_ranges`` by the group and then by columns that
     agree with ``order``. Without a group, all rows are numbered. Rows with a
@@ -35,6 +36,7 @@ def place_in_group(ranged: DataFrame, group: list[str], order: list[str | Column
     # A range's first group alone can have rows in earlier ranges, so there is at most one row a range.
     earlier = sizes.select(*group, "part", F.sum("_rows").over(before).alias("_before")).filter("_before is not null")
     within = Window.partitionBy(*group, "part").orderBy(*order)
-    return (ranged.withColumn(into, F.row_number().over(within).cast("long"))
+    place = F.rank() if ties else F.row_number()
+    return (ranged.withColumn(into, place.over(within).cast("long"))
             .join(F.broadcast(earlier), [*group, "part"], "left")
             .withColumn(into, F.col(into) + F.coalesce("_before", F.lit(0))).drop("_before"))

@@ -10,6 +10,10 @@ import datetime as dt
 # Daily job: summarise the day before this date.
 RUN_DATE = dt.date(2025, 6, 15)
 
+# Scheduled runs of the daily job over the stored month: first and last run date.
+FIRST_RUN = dt.date(2025, 6, 2)
+LAST_RUN = dt.date(2025, 7, 1)
+
 # Health checks: the moment the checks look back from.
 AS_OF = dt.datetime(2025, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 

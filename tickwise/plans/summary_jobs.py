@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwise.operators import daily
 from tickwise.plans import defaults
 from tickwise.plans.layout import metrics_table, summary_table
-from tickwise.schemas import DAILY_SUMMARY_FIELDS
+from tickwise.schemas import DAILY_SUMMARY, DAILY_SUMMARY_FIELDS
 from tickwise.session import new_work_dir
 from tickwise.sources.tables import read_summary_table
 
@@ -73,6 +73,19 @@ def run_daily_job(spark: SparkSession, metrics: DataFrame, table_path: str,
     return summary
 
 
+def run_schedule(spark: SparkSession, metrics: DataFrame, table_path: str, first: dt.date, last: dt.date) -> list[dt.date]:
+    """Run the daily job for every date from ``first`` to ``last``, each run seeing
+    only what was stored by its midnight. Runs whose day is empty append nothing
+    and do not stop the others; their dates are returned."""
+    failed = []
+    for day in (first + dt.timedelta(days=n) for n in range((last - first).days + 1)):
+        try:
+            run_daily_job(spark, daily.as_stored_at(metrics, day), table_path, day)
+        except daily.EmptyExtract:
+            failed.append(day)
+    return failed
+
+
 def run_upsert(spark: SparkSession, metrics: DataFrame, table_path: str,
                run_date: dt.date | None = None) -> DataFrame:
     """Replace the run day's rows in the table with a fresh summary (run_date
@@ -93,6 +106,15 @@ def daily_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_daily_job(spark, metrics_table(spark, folder), table_path, defaults.RUN_DATE)
 
 
+def daily_job_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """A month of scheduled daily jobs into a new summary table; returns the table."""
+    path = new_work_dir(spark, "daily-schedule") + "/daily_summaries"
+    # An empty table first: every run may find its day empty.
+    append_summary(spark.createDataFrame([], DAILY_SUMMARY), path)
+    run_schedule(spark, metrics_table(spark, folder), path, defaults.FIRST_RUN, defaults.LAST_RUN)
+    return spark.read.schema(DAILY_SUMMARY).parquet(path).select(*DAILY_SUMMARY_FIELDS)
+
+
 def daily_summary_load(spark: SparkSession, folder: str) -> DataFrame:
     """Append the run day's summary to (a working copy of) the stored summary
     table and read the whole table back."""
@@ -145,6 +167,15 @@ GROUP BY coin
 # Reference SQL (DuckDB) for the summary jobs.
 DAILY_SUMMARY_JOB_SQL = _ROLLUP_DAY_SQL
 
+DAILY_JOB_SCHEDULE_SQL = """
+WITH run AS (SELECT unnest(generate_series(DATE '2025-06-02', DATE '2025-07-01', INTERVAL 1 DAY))::DATE AS day)
+SELECT coin, day - 1 AS summary_date, avg(avg_price) AS avg_price, min(min_price) AS min_price,
+       max(max_price) AS max_price, avg(volatility) AS avg_volatility, count(*) AS number_of_windows
+FROM run JOIN metrics_log ON inserted_at < day::TIMESTAMP AT TIME ZONE 'UTC'
+     AND CAST(window_start AT TIME ZONE 'UTC' AS DATE) = day - 1
+WHERE coin IS NOT NULL GROUP BY coin, day
+"""
+
 DAILY_SUMMARY_LOAD_SQL = ("SELECT * FROM daily_summaries UNION ALL " + _ROLLUP_DAY_SQL)
 
 DAILY_SUMMARY_UPSERT_SQL = ("SELECT * FROM daily_summaries WHERE summary_date <> DATE '2025-06-14' "

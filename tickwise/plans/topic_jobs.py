@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import daily, revisions, snapshots
-from tickwise.operators.metrics_wire import decode_window_metrics, latest_published, layout
-from tickwise.operators.ticks import encode_ticks
+from tickwise.operators.metrics_wire import (decode_window_metrics, encode_window_metrics, latest_published,
+                                             layout)
+from tickwise.operators.ticks import decode_ticks, encode_ticks
 from tickwise.operators.windows import window_metrics
-from tickwise.plans import defaults
+from tickwise.plans import defaults, summary_jobs
 from tickwise.plans.layout import metrics_table, metrics_topic, responses
 from tickwise.schemas import METRICS_TABLE_FIELDS, TICK_FIELDS, WINDOW_METRIC
 from tickwise.session import new_work_dir
-from tickwise.sources.tables import create_metrics_table, replace_table_content
-from tickwise.sources.topics import as_messages, unique_records, write_topic_folder
+from tickwise.sources.tables import (create_metrics_table, read_metrics_table, read_summary_table,
+                                     replace_table_content)
+from tickwise.sources.topics import (as_messages, read_topic, read_topic_stream, unique_records,
+                                     write_topic_folder)
+from tickwise.streaming.consumers import start_metrics_consumer
+from tickwise.streaming.runner import drain
 
 
 def metrics_decode_mixed(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,6 +73,20 @@ def snapshot_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return window_metrics(ticks, "1 minute")
 
 
+def responses_to_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """From landed responses to daily summaries. Each stage reads only what the one
+    before it left in a topic or a table, as the separate jobs do."""
+    work = new_work_dir(spark, "responses-to-summary")
+    publish_snapshot_ticks(snapshot_ticks(spark, folder).select(*TICK_FIELDS), work + "/crypto_prices")
+    ticks = decode_ticks(read_topic(spark, work + "/crypto_prices")).where(F.col("ts").isNotNull())
+    envelope = encode_window_metrics(window_metrics(ticks.select("coin", "price_usd", "ts"), "1 minute"))
+    write_topic_folder(as_messages(envelope, "crypto_metrics", "key_text", "value_text"), work + "/crypto_metrics", 0)
+    drain(start_metrics_consumer(read_topic_stream(spark, work + "/crypto_metrics"), work + "/metrics_log",
+                                 work + "/checkpoint"))
+    summary_jobs.run_backfill(read_metrics_table(spark, work + "/metrics_log"), work + "/daily_summaries")
+    return read_summary_table(spark, work + "/daily_summaries")
+
+
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Previous-day extract written as CSV with a header, read back with a fixed schema."""
     from tickwise.sources.csv_io import read_csv, write_csv
@@ -240,3 +259,11 @@ FROM r GROUP BY ALL
 SNAPSHOT_STREAM_TICKS_SQL = "WITH " + _SNAPSHOT_TICKS_SQL + """
 SELECT coin, price_usd, market_cap, volume, change_24h, "timestamp" FROM snap
 """
+
+
+RESPONSES_TO_DAILY_SUMMARY_SQL = f"""
+SELECT coin, CAST(window_start AT TIME ZONE 'UTC' AS DATE) AS summary_date, avg(avg_price) AS avg_price,
+       min(min_price) AS min_price, max(max_price) AS max_price, avg(volatility) AS avg_volatility,
+       count(*) AS number_of_windows
+FROM ({SNAPSHOT_WINDOW_METRICS_SQL}) WHERE coin IS NOT NULL GROUP BY 1, 2
+"""

@@ -44,9 +44,8 @@ def start_metrics_table_app(spark: SparkSession, servers: str, table_path: str,
 def start_rolling_app(spark: SparkSession, servers: str, table_path: str, checkpoint: str,
                       max_offsets_per_trigger: int | None = None) -> StreamingQuery:
     """Tick topic replayed from its earliest offset into rolling metrics,
-    published to the rolling topic and appended to the rolling table. The
-    batch bound caps how many ticks of one coin the state function holds."""
+    published to the rolling topic and appended to the rolling table."""
     ticks = read_kafka_stream(spark, servers, TICK_TOPIC, "earliest",
                               max_offsets_per_trigger=max_offsets_per_trigger)
     return rolling.start_rolling_fanout(ticks, kafka_sink(servers, ROLLING_TOPIC), table_path,
-                                        checkpoint, trigger=CONTINUOUS_MICRO_BATCHES, dedup=False)
+                                        checkpoint, trigger=CONTINUOUS_MICRO_BATCHES)
