@@ -15,6 +15,10 @@ from tickwise.functions.json import as_text, decode_into
 from tickwise.functions.times import parse_tick_time
 from tickwise.schemas import TICK, TICK_FIELDS
 
+# What is kept of a payload's first record; the first three order the records.
+_FIRST = ["broker_ts", "partition", "offset", "coin", "price_usd", "ts"]
+
+
 def decode_ticks(records: DataFrame) -> DataFrame:
     """Tick-topic records as typed ticks, keeping the record's position.
 
@@ -36,6 +40,12 @@ def decode_ticks_with_key(records: DataFrame) -> DataFrame:
     return out.withColumn("ts", parse_tick_time(F.col("timestamp")))
 
 
+def payload_digest() -> Column:
+    """32 bytes that stand for a record's key and value, so that comparing payloads moves none of them."""
+    both = F.concat_ws("|", F.coalesce(F.sha2("key", 256), F.lit("none")), F.sha2("value", 256))
+    return F.when(F.col("value").isNotNull(), F.unhex(F.sha2(both, 256)))
+
+
 def encode_ticks(ticks: DataFrame) -> DataFrame:
     """Ticks as JSON message text with explicit nulls (the producer's wire form)."""
     payload = F.to_json(F.struct(*[F.col(n) for n in TICK_FIELDS]),
@@ -77,19 +87,14 @@ def retry_groups(records: DataFrame) -> DataFrame:
     """Collapse producer retries: records with byte-equal key and value.
 
     One row per payload: the first record in arrival order, how many distinct
-    records carried it, and its decoded coin, price and time. The grouping is a
+    records carried it, and its decoded coin, price and time. Records are decoded
+    where they are read and grouped by a digest of their payload. The grouping is a
     partial (map-side) aggregate, so even a payload repeated across a third of
     the topic reduces before the shuffle.
     """
     from tickwise.sources.topics import unique_records
-    recs = unique_records(records.where(F.col("value").isNotNull())
-                          .select("key", "value", "partition", "offset", "timestamp"))
-    first = F.min(F.struct(F.col("timestamp").alias("broker_ts"), "partition", "offset"))
-    grouped = (recs.groupBy("key", "value")
-               .agg(first.alias("first"), F.count(F.lit(1)).alias("copies")))
-    decoded = decode_into(grouped, as_text(F.col("value")), TICK, prefix="t_")
-    return decoded.select(
-        F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"),
-        F.col("first.broker_ts").alias("broker_ts"), "copies",
-        F.col("t_coin").alias("coin"), F.col("t_price_usd").alias("price_usd"),
-        parse_tick_time(F.col("t_timestamp")).alias("ts"))
+    decoded = decode_ticks_with_key(records.where(F.col("value").isNotNull()))
+    recs = unique_records(decoded.select(payload_digest().alias("payload"), *_FIRST))
+    grouped = recs.groupBy("payload").agg(F.min(F.struct(*_FIRST)).alias("first"), F.count(F.lit(1)).alias("copies"))
+    return grouped.select("first.partition", "first.offset", "first.broker_ts", "copies",
+                          "first.coin", "first.price_usd", "first.ts")

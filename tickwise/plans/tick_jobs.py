@@ -18,7 +18,7 @@ from tickwise.operators.metrics_wire import decode_window_metrics, encode_window
 from tickwise.operators.rolling import rolling_metrics as rolling_over
 from tickwise.operators.rolling import rolling_metrics_by_ranges
 from tickwise.operators.ticks import (decode_tick_messages, decode_ticks, decode_ticks_with_key,
-                                      encode_ticks, quarantine, retry_groups)
+                                      encode_ticks, payload_digest, quarantine, retry_groups)
 from tickwise.operators.windows import window_metrics
 from tickwise.plans import defaults
 from tickwise.plans.layout import BUSY_PRICE_TOPIC, metrics_table, metrics_topic, price_topic, table_path
@@ -121,7 +121,8 @@ def tick_lateness_report(spark: SparkSession, folder: str) -> DataFrame:
 def tick_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Daily data-quality counts of the tick topic."""
     raw = price_topic(spark, folder)
-    return reports.quality_report(raw, unique_records(decode_ticks_with_key(raw)))
+    decoded = decode_ticks_with_key(raw).withColumn("payload", payload_digest()).drop("key", "value")
+    return reports.quality_report(raw, unique_records(decoded))
 
 
 def coin_minute_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickwise.functions.json import as_text
 from tickwise.operators.daily import utc_date
 from tickwise.operators.snapshots import snapshot_ticks
-from tickwise.operators.ticks import decode_ticks, decode_ticks_with_key, encode_ticks, quarantine
+from tickwise.operators.ticks import decode_ticks, decode_ticks_with_key, encode_ticks, payload_digest, quarantine
 from tickwise.schemas import TICK_FIELDS
 from tickwise.sources.topics import TopicSink, as_messages, as_sink
 from tickwise.streaming.runner import for_each_batch, start
@@ -38,13 +38,13 @@ def start_payload_dedup(records: DataFrame, output_path: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Emit each distinct (key, value) payload once, however late its copies come.
 
-    Seen payloads are kept in checkpointed state with no time limit, so a
-    producer retry is dropped even days later. Output: key as text and the
+    Digests of seen payloads are kept in checkpointed state with no time limit,
+    so a producer retry is dropped even days later. Output: key as text and the
     decoded coin, price and event time.
     """
-    payloads = records.where(F.col("value").isNotNull()).dropDuplicates(["key", "value"])
-    decoded = decode_ticks_with_key(payloads)
-    out = decoded.select(as_text(F.col("key")).alias("key"), "coin", "price_usd", "ts")
+    decoded = decode_ticks_with_key(records.where(F.col("value").isNotNull()))
+    out = (decoded.select(as_text(F.col("key")).alias("key"), "coin", "price_usd", "ts", payload_digest().alias("payload"))
+           .dropDuplicates(["payload"]).drop("payload"))
     writer = out.writeStream.outputMode("append").format("parquet").option("path", output_path)
     return start(writer, checkpoint, trigger)
 
