@@ -1,9 +1,12 @@
 """Market overview, return correlation and the run schedule on hand-made rows (made up for the tests)."""
 import datetime as dt
+import random
 
 import pytest
 
-from tickwise.operators import market
+from tickwise.operators import candles, market
+from tickwise.operators.asof import latest_before
+from tickwise.operators.repair import missing_rows
 from tickwise.plans import market_jobs, summary_jobs, tick_jobs, topic_jobs
 from tickwise.session import new_work_dir
 from tickwise.sources.tables import read_summary_table
@@ -64,7 +67,52 @@ def test_each_scheduled_run_sees_what_was_stored_by_then(spark):
         ("a", dt.date(2025, 6, 1), 2.0, 1.0, 3.0, None, 2), ("a", dt.date(2025, 6, 3), 5.0, 5.0, 5.0, None, 1)}
 
 
+def test_as_of_join_equals_looking_back_row_by_row(spark):
+    rng = random.Random(4)
+    events = [(rng.choice(["hot"] * 8 + ["b", "c"]), rng.randrange(300), i) for i in range(900)] + [(None, 5, 900), ("b", None, 901)]
+    moments = [(rng.choice(["hot"] * 8 + ["b", "new"]), rng.randrange(-5, 310), i) for i in range(400)] + [(None, 5, 400), ("hot", None, 401)]
+    found = latest_before(spark.createDataFrame(moments, "coin string, at int, id int"), spark.createDataFrame(events, "coin string, at int, seq int"),
+                          "coin", "at", ["seq"], "event", new_work_dir(spark, "asof"), ranges=11).collect()
+    assert len(found) == len(moments)
+    for row in found:
+        before = [(at, seq) for coin, at, seq in events if coin is not None and coin == row.coin and None not in (at, row.at) and at <= row.at]
+        assert (row.event and tuple(row.event)[1:]) == (max(before) if before else None)
+
+
+def test_candles_repeat_the_last_price_where_the_feed_was_silent(spark):
+    # Hours before AS_OF; the chart covers the last five.
+    table = ticks(spark, [("a", 30, 7.0, 0), ("a", 2.5, 9.0, 0), ("a", 2.5, 8.0, 0), ("a", 2.2, 11.0, 0), ("b", 2, 1.0, 0), ("b", 0, 9.0, 0), ("c", 0.1, 5.0, 0)])
+    found = {}
+    for row in candles.hourly_candles(table, AS_OF - dt.timedelta(hours=5), AS_OF).orderBy("hour_start").collect():
+        found.setdefault(row.coin, []).append((row.open, row.high, row.low, row.close, row.ticks))
+    flat = (7.0, 7.0, 7.0, 7.0, 0)
+    assert found == {"a": [flat, flat, (9.0, 11.0, 8.0, 11.0, 3), (11.0,) * 4 + (0,), (11.0,) * 4 + (0,)],
+                     "b": [(1.0,) * 4 + (1,), (1.0,) * 4 + (0,)], "c": [(5.0,) * 4 + (1,)]}
+
+
+def test_false_prices_leave_their_minute(spark):
+    table = ticks(spark, [("a", 1, 2.0, 0), ("a", 1, 4.0, 0), ("a", 1, 2e6, 0), ("a", 2, 20.0, 0), ("a", 3, 0.1, 0), ("a", 4, 0.0, 0), ("a", 5, 2.0, 0), ("z", 1, 0.0, 0)])
+    marked = candles.mark_false_prices(table, new_work_dir(spark, "false"))
+    assert {row.usual_price for row in marked.where("coin = 'a'").collect()} == {2.0}
+    found = {row.window_start.timestamp(): tuple(row)[2:] for row in candles.restated_minutes(marked).collect()}
+    assert found == {(AS_OF - dt.timedelta(hours=1)).timestamp(): (1, pytest.approx(2000006 / 3), 3.0, 2.0, 4.0, pytest.approx(2 ** 0.5)),
+                     (AS_OF - dt.timedelta(hours=3)).timestamp(): (1, 0.1, None, None, None, None),
+                     (AS_OF - dt.timedelta(hours=4)).timestamp(): (1, 0.0, None, None, None, None)}
+
+
+def test_missing_rows_count_copies_and_nulls(spark):
+    def rows(*x):
+        return spark.createDataFrame(x, "a string, b double")
+
+    lost = missing_rows(rows(("x", 1.0), ("x", 1.0), ("x", 1.0), (None, None), (None, None), ("y", None)),
+                        rows(("x", 1.0), (None, None), ("y", None), ("z", 2.0)), ["a", "b"])
+    assert sorted(lost.collect(), key=str) == sorted([("x", 1.0), ("x", 1.0), (None, None)], key=str)
+
+
 @pytest.mark.parametrize("job, sql", [
+    (market_jobs.price_chart_candles, market_jobs.PRICE_CHART_CANDLES_SQL),
+    (market_jobs.quote_feed_audit, market_jobs.QUOTE_FEED_AUDIT_SQL),
+    (market_jobs.false_price_cleanup, market_jobs.FALSE_PRICE_CLEANUP_SQL),
     (market_jobs.market_overview_24h, market_jobs.MARKET_OVERVIEW_24H_SQL),
     (market_jobs.coin_return_correlation, market_jobs.COIN_RETURN_CORRELATION_SQL),
     (topic_jobs.responses_to_daily_summary, topic_jobs.RESPONSES_TO_DAILY_SUMMARY_SQL),

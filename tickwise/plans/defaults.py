@@ -28,3 +28,7 @@ GROWTH_LOOKBACK = dt.timedelta(seconds=30)
 
 # A coin feed is stale after this long without a tick.
 STALE_AFTER = dt.timedelta(minutes=15)
+
+# Price charts: the hours they cover.
+CHART_BEGIN = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+CHART_END = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tickwise.operators import daily, revisions, snapshots
 from tickwise.operators.metrics_wire import (decode_window_metrics, encode_window_metrics, latest_published,
                                              layout)
+from tickwise.operators.numbering import in_ranges, place_in_group
+from tickwise.operators.repair import missing_rows
 from tickwise.operators.ticks import decode_ticks, encode_ticks
 from tickwise.operators.windows import window_metrics
 from tickwise.plans import defaults, summary_jobs
 from tickwise.plans.layout import metrics_table, metrics_topic, responses
-from tickwise.schemas import METRICS_TABLE_FIELDS, TICK_FIELDS, WINDOW_METRIC
-from tickwise.session import new_work_dir
+from tickwise.schemas import METRICS_TABLE_FIELDS, TICK_FIELDS, WINDOW_METRIC, WINDOW_METRIC_FIELDS
+from tickwise.session import new_work_dir, stored
 from tickwise.sources.tables import (create_metrics_table, read_metrics_table, read_summary_table,
                                      replace_table_content)
 from tickwise.sources.topics import (as_messages, read_topic, read_topic_stream, unique_records,
@@ -108,6 +110,23 @@ def _stage_metrics_table(spark: SparkSession, content: DataFrame | None, purpose
     return name, base
 
 
+def repair_metrics_table(spark: SparkSession, messages: DataFrame, table_path: str) -> DataFrame:
+    """Append to the metrics table what the metrics topic holds and the table lacks; returns the appended rows.
+
+    Rows get ids above all stored ones and the time of the repair. Stored files are not touched.
+    """
+    work = new_work_dir(spark, "metrics-repair")
+    decoded = unique_records(decode_window_metrics(messages))
+    table = read_metrics_table(spark, table_path)
+    lost = missing_rows(decoded, table, WINDOW_METRIC_FIELDS)
+    top = table.agg(F.max("id")).first()[0] or 0
+    numbered = place_in_group(in_ranges(lost, ["window_start", "coin"], work), [], WINDOW_METRIC_FIELDS, "id")
+    rows = stored(numbered.select((F.col("id") + top).alias("id"), *WINDOW_METRIC_FIELDS, F.current_timestamp().alias("inserted_at")),
+                  f"{work}-rows")
+    rows.select(*METRICS_TABLE_FIELDS).write.mode("append").parquet(table_path)
+    return rows.select(*WINDOW_METRIC_FIELDS)
+
+
 def compact_metrics_table(spark: SparkSession, name: str, base_location: str) -> DataFrame:
     """Rewrite a catalog metrics table so each window keeps its latest revision.
 
