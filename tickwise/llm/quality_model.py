@@ -119,7 +119,8 @@ def rate_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                        F.col(text_col).alias("text"))
     share = min(1.0, TRAINING_DOCS / max(1, labels.count()))
     chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    known = with_features(rows.join(chosen.dropDuplicates(["doc_id"]).select("doc_id", "quality", "toxic"), "doc_id")).persist()
+    # At most about TRAINING_DOCS short rows, so they go to the texts and not the texts to them.
+    known = with_features(rows.join(F.broadcast(chosen.dropDuplicates(["doc_id"]).select("doc_id", "quality", "toxic")), "doc_id")).persist()
     models = {label: fit(known.filter(F.col(label).isNotNull()), label) for label in ("quality", "toxic")}
     usual = {"quality": 1.0, "toxic": 0.0}
     if None in models.values():
