@@ -37,9 +37,13 @@ class Limits:
     max_host_failure_rate: float = 0.8
 
 
+#: Text measured at once; the arrays over its bytes take about 60 times as much.
+_SLICE_BYTES = 1 << 20
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", _SLICE_BYTES):
             words = split_words(part.column("text"))
             n = part.num_rows
             of_text = np.repeat(np.arange(n, dtype=np.uint64), words.counts)

@@ -96,7 +96,8 @@ def write_tokens(docs: DataFrame, path: str, end_id: int = 2, tokenizer: str | N
     kind = rows.schema["doc_id"].dataType
     ddl = _BLOCK.format(kind.simpleString())
     arrow = to_arrow_schema(StructType.fromDDL(ddl))
-    (rows.repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    # Spark samples the columns it ranges by to the driver, so texts only take part in the sort.
+    (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .mapInArrow(_write(definition, end_id, width, dictionary, arrow), ddl)
      .write.option("compression", "none").parquet(f"{path}/blocks"))
 
