@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tickwise.llm.tokens import encoder, tokenizer_json
+from tickwise.llm.tokens import encoding, tokenizer_json
 from tickwise.llm.words import slices
 from tickwise.session import new_work_dir
 
@@ -41,27 +41,28 @@ def cut_lengths(tokens: int, capacity: int, slack: int) -> list[int]:
 
 def _pieces(definition: str, capacity: int, end_id: int, slack: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task = encoder(definition), TaskContext.get().partitionId()
-        numbers = np.zeros(capacity + 1, np.int64)
-        for batch in batches:
-            for part in slices(batch, "text"):
-                rows, ids = [], []
-                for doc, own in enumerate(encode.encode_column(part.column("text"), end_id)):
-                    start, raw = 0, own.tobytes()
-                    for length in cut_lengths(len(own), capacity, slack):
-                        k = capacity // length
-                        piece = raw[4 * start:4 * (start + length)]
-                        rows.append((doc, start, length, crc32(piece), len(own), k, numbers[k]))
-                        if with_ids:
-                            ids.append(piece)
-                        numbers[k] += 1
-                        start += length
-                table = np.array(rows, np.int64).reshape(-1, 7).T
-                columns = [part.column("doc_id").take(pa.array(table[0])), *map(pa.array, table[1:]),
-                           pa.array(np.full(len(rows), task))]
-                if with_ids:
-                    columns.append(pa.array(ids, pa.binary()))
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *_PIECE, *["ids"] * with_ids])
+        task = TaskContext.get().partitionId()
+        with encoding(definition) as encode:
+            numbers = np.zeros(capacity + 1, np.int64)
+            for batch in batches:
+                for part in slices(batch, "text"):
+                    rows, ids = [], []
+                    for doc, own in enumerate(encode.encode_column(part.column("text"), end_id)):
+                        start, raw = 0, own.tobytes()
+                        for length in cut_lengths(len(own), capacity, slack):
+                            k = capacity // length
+                            piece = raw[4 * start:4 * (start + length)]
+                            rows.append((doc, start, length, crc32(piece), len(own), k, numbers[k]))
+                            if with_ids:
+                                ids.append(piece)
+                            numbers[k] += 1
+                            start += length
+                    table = np.array(rows, np.int64).reshape(-1, 7).T
+                    columns = [part.column("doc_id").take(pa.array(table[0])), *map(pa.array, table[1:]),
+                               pa.array(np.full(len(rows), task))]
+                    if with_ids:
+                        columns.append(pa.array(ids, pa.binary()))
+                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *_PIECE, *["ids"] * with_ids])
 
     return run
 

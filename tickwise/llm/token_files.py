@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickwise.llm.tokens import encoder, tokenizer_json
+from tickwise.llm.tokens import encoder, encoding, tokenizer_json
 from tickwise.llm.words import slices
 
 #: Compressed bytes after which a block is closed.
@@ -50,7 +50,7 @@ def train_dictionary(docs: DataFrame, definition: str, end_id: int, width: int)
 
 def _write(definition: str, end_id: int, width: int, dictionary: bytes, schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task, block, seen = encoder(definition), TaskContext.get().partitionId(), 0, 0
+        task, block, seen = TaskContext.get().partitionId(), 0, 0
         packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
         name, ids, frames, sizes, held = sha256(dictionary).hexdigest(), [], [], [], 0
 
@@ -59,18 +59,19 @@ def _write(definition: str, end_id: int, width: int, dictionary: bytes, schema:
             row = [task, block, name, width, ids, offsets, sizes, seen - sum(sizes), b"".join(frames)]
             return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, schema, strict=True)], schema=schema)
 
-        for batch in batches:
-            for part in slices(batch, "text"):
-                own_ids = part.column("doc_id").to_pylist()
-                for doc_id, own in zip(own_ids, encode.encode_column(part.column("text"), end_id), strict=True):
-                    ids.append(doc_id)
-                    frames.append(packer.compress(own.astype(f"<u{width}").tobytes()))
-                    sizes.append(len(own))
-                    seen += len(own)
-                    held += len(frames[-1])
-                    if held >= BLOCK_BYTES:
-                        yield close()
-                        block, ids, frames, sizes, held = block + 1, [], [], [], 0
+        with encoding(definition) as encode:
+            for batch in batches:
+                for part in slices(batch, "text"):
+                    own_ids = part.column("doc_id").to_pylist()
+                    for doc_id, own in zip(own_ids, encode.encode_column(part.column("text"), end_id), strict=True):
+                        ids.append(doc_id)
+                        frames.append(packer.compress(own.astype(f"<u{width}").tobytes()))
+                        sizes.append(len(own))
+                        seen += len(own)
+                        held += len(frames[-1])
+                        if held >= BLOCK_BYTES:
+                            yield close()
+                            block, ids, frames, sizes, held = block + 1, [], [], [], 0
         if ids:
             yield close()
 

@@ -2,12 +2,18 @@
 
 Such a tokenizer gives a word the same ids wherever it stands, so each task
 remembers the ids of words it has met and asks the tokenizer only for new ones,
-many at a time. The ids equal those of encoding the whole text at once.
+many at a time. Where the tokenizer ignores case and splits words by a pattern, new
+words are put together from such pieces in lower case, of which there are far fewer.
+The ids equal those of encoding the whole text at once.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from pathlib import Path
 
@@ -16,11 +22,26 @@ import pyarrow as pa
 
 from tickwise.llm.words import text_bytes
 
-#: Words remembered per Python worker (about 200 bytes each); beyond it the memory starts anew with the texts at hand.
-REMEMBERED_WORDS = 800_000
+#: Words remembered per Python worker (about 200 bytes each), and as many pieces; beyond it the memory starts anew.
+REMEMBERED_WORDS = 600_000
 #: Signs that may stand between words; the first that the tokenizer gives a single id is taken.
 _MARKS = "~^|="
 _RUN = 500
+#: Stands for a space among joined ids. No id has a highest byte other than zero.
+_GAP = b"\xff\xff\xff\xff"
+
+
+def ascii_pieces(definition: str) -> re.Pattern | None:
+    """What a tokenizer splits lower-case ASCII words into, with the spaces between words; None if it doesn't work that way."""
+    parts = json.loads(definition)
+    steps = (parts.get("normalizer") or {}).get("normalizers", [])
+    splits = (parts.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    if not any(step["type"] == "Lowercase" for step in steps) or [x["type"] for x in splits] != ["Split", "ByteLevel"]:
+        return None
+    pattern = splits[0]["pattern"].get("Regex")
+    if not pattern or not splits[0]["invert"] or splits[1]["use_regex"]:
+        return None
+    return re.compile(pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9") + "| ", re.ASCII)
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -39,17 +60,45 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.words: dict[bytes, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
         ids = {mark: self._ids(mark) for mark in _MARKS}
         self.mark, self.mark_id = next((mark, own[0]) for mark, own in ids.items() if len(own) == 1)
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
         if suffix:
             self.closes[[i for piece, i in self.tokenizer.get_vocab().items() if piece.endswith(suffix)]] = True
+        self.pattern = ascii_pieces(definition) if suffix else None
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[bytes]) -> None:
+        if self.pattern:
+            plain = [word for word in words if word.isascii() and b"<|" not in word]
+            if self._join_pieces(plain):
+                words = [word for word in words if not word.isascii() or b"<|" in word]
+        self._learn_whole(words)
+
+    def _join_pieces(self, words: list[bytes]) -> bool:
+        """Put ASCII words together from pieces; False if the tokenizer doesn't end each piece with a closing id."""
+        found = self.pattern.findall(b" ".join(words).decode().lower())
+        if len(self.pieces) > REMEMBERED_WORDS:
+            self.pieces.clear()
+        self.pieces[" "] = _GAP
+        new = list(set(found).difference(self.pieces))
+        for at in range(0, len(new), _RUN):
+            own = new[at:at + _RUN]
+            ids = self._ids(" ".join(own))
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) != len(own):
+                return False
+            raw, at_bytes = ids.tobytes(), (4 * ends).tolist()
+            self.pieces.update(zip(own, [raw[a:b] for a, b in zip([0, *at_bytes], at_bytes)]))
+        if words:
+            self.words.update(zip(words, b"".join(map(self.pieces.__getitem__, found)).split(_GAP), strict=True))
+        return True
+
+    def _learn_whole(self, words: list[bytes]) -> None:
         """Encode new words in long runs.
 
         Words of letters alone end where an id closes a word. Others are told apart
@@ -84,14 +133,17 @@ class Encoder:
         data, offsets = text_bytes(texts)
         raw, at = data.tobytes(), offsets.tolist()
         end = b"" if end_id is None else end_id.to_bytes(4, "little")
-        split = [raw[a:b].split() for a, b in zip(at, at[1:])]
-        met = set().union(*split)
-        new = [word for word in met if word not in self.words]
-        if len(self.words) + len(new) > REMEMBERED_WORDS:
+        if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
-            new = list(met)
-        self._learn(new)
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)) + end, "<u4") for words in split]
+        split = [raw[a:b].split() for a, b in zip(at, at[1:])]
+        ids = [list(map(self.words.get, words)) for words in split]
+        holes = [i for i, own in enumerate(ids) if None in own]
+        new = {word for i in holes for word, own in zip(split[i], ids[i]) if own is None}
+        if new:
+            self._learn(list(new))
+            for i in holes:
+                ids[i] = map(self.words.__getitem__, split[i])
+        return [np.frombuffer(b"".join(own) + end, "<u4") for own in ids]
 
 
 @lru_cache(maxsize=2)
@@ -99,3 +151,14 @@ def encoder(definition: str) -> Encoder:
     """One encoder per Python worker and tokenizer."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Encoder(definition)
+
+
+@contextmanager
+def encoding(definition: str) -> Iterator[Encoder]:
+    """The worker's encoder for one task; the words it has met are given up at the end, so later jobs find the memory free."""
+    own = encoder(definition)
+    try:
+        yield own
+    finally:
+        own.words.clear()
+        own.pieces.clear()
