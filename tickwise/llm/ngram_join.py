@@ -2,7 +2,9 @@
 
 Two sets with a Jaccard similarity of 0.8 must share a shingle among the first
 fifth of each, in any order common to all documents. The order here puts rare
-shingles first, by counts over all documents, so few documents meet. Pairs that meet must also pass
+shingles first, by exact counts over all documents. Shingles that one document alone
+has can't make it meet another, so most documents are done once these fill their
+prefix, whatever passages they share with others. Pairs that meet must also pass
 bounds on their sizes (length filter), on what can still follow the shared
 shingle (positional filter) and on how their shingles spread over hash ranges
 (suffix filter). What is left is compared once, by the texts.
@@ -26,52 +28,11 @@ from tickwise.llm.components import connected_components
 from tickwise.llm.words import Words, mix, shingle_hashes, slices, split_words
 from tickwise.session import new_work_dir
 
-#: Size of the table of shingle counts that orders shingles; it does not grow with the documents.
-COUNTERS = 1 << 21
-_CHUNK = 1 << 16
+#: Shingles in at least so many documents count as equally frequent, so a task holds no more rows of one shingle.
+LONG_RUN = 50_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _counter_of(shingles: np.ndarray) -> np.ndarray:
-    return (shingles % np.uint64(COUNTERS)).astype(np.int64)
-
-
-def _count_shingles(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for part in slices(batch, "text"):
-                shingles, whole = shingle_hashes(split_words(part.column("text"), lower=True), size)
-                counts += np.bincount(_counter_of(shingles[whole]), minlength=COUNTERS)
-        # A task's share is clipped to a byte: what is frequent shows in many tasks.
-        chunks = np.minimum(counts, 255).astype(np.uint8).reshape(-1, _CHUNK)
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(chunks)), pa.int64()), pa.array([x.tobytes() for x in chunks])],
-                                         names=["chunk", "counts"])
-
-    return run
-
-
-def _add_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for chunk, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts").to_pylist()):
-            sums.setdefault(chunk, np.zeros(_CHUNK, np.int64))[:] += np.frombuffer(counts, np.uint8)
-    yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int64()), pa.array([x.tobytes() for x in sums.values()], pa.binary())],
-                                     names=["chunk", "counts"])
-
-
-def shingle_ranks(rows: DataFrame, size: int) -> np.ndarray:
-    """How frequent the shingles behind each counter are in all documents, on a logarithmic scale from 0.
-
-    With more shingles than counters, only what stands out from the average is told apart.
-    """
-    chunks = rows.select("text").mapInArrow(_count_shingles(size), "chunk bigint, counts binary")
-    counts = np.zeros(COUNTERS, np.int64)
-    for row in chunks.repartition("chunk").mapInArrow(_add_chunks, "chunk bigint, counts binary").toLocalIterator():
-        counts[row["chunk"] * _CHUNK:(row["chunk"] + 1) * _CHUNK] = np.frombuffer(row["counts"], np.int64)
-    return (4 * np.log2(np.maximum(1, counts / max(1, 1.5 * counts.mean())))).astype(np.uint8)
-
-
 def _text_sets(words: Words, size: int) -> Iterator[np.ndarray]:
     """Per text its sorted distinct shingles; a shorter text is one shingle."""
     hashes, _ = shingle_hashes(words, size)
@@ -93,31 +54,96 @@ def spread(shingles: np.ndarray) -> bytes:
     return np.minimum(255, np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)).astype(np.uint8).tobytes()
 
 
-def _signatures(ranks, size: int):
+def _signatures(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = ranks.value
         for batch in batches:
             for part in slices(batch, "text"):
-                words = split_words(part.column("text"), lower=True)
-                rows, prefixes = [], []
-                for shingles in _text_sets(words, size):
-                    n = len(shingles)
+                rows = []
+                for shingles in _text_sets(split_words(part.column("text"), lower=True), size):
                     with np.errstate(over="ignore"):
-                        rows.append((n, mix(shingles).sum(dtype=np.uint64).astype(np.int64),
+                        rows.append((len(shingles), mix(shingles).sum(dtype=np.uint64).astype(np.int64),
                                      mix(shingles ^ _ODD).sum(dtype=np.uint64).astype(np.int64), spread(shingles)))
-                    keep = n - (4 * n + 4) // 5 + 1 if n else 0
-                    order = np.argsort(rank[_counter_of(shingles)], kind="stable")[:keep]
-                    prefixes.append(shingles[order].view(np.int64))
-                ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
                 n, f1, f2, ranges = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(n, pa.int64()), pa.array(f1, pa.int64()), pa.array(f2, pa.int64()),
-                     pa.array(ranges, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefixes)))],
-                    names=["doc_id", "n", "f1", "f2", "ranges", "prefix"])
+                     pa.array(ranges, pa.binary())], names=["doc_id", "n", "f1", "f2", "ranges"])
+
+    return run
+
+
+def _shingles(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                sets = list(_text_sets(split_words(part.column("text"), lower=True), size))
+                owner = pa.array(np.repeat(np.arange(len(sets)), [len(x) for x in sets]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64)), part.column("doc_id").take(owner)],
+                                                 names=["shingle", "doc"])
 
     return run
 
 
+def repeated_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From sorted (shingle, doc): the rows of shingles found more than once, with their number up to ``LONG_RUN``.
+
+    A run may go on in the neighbouring partition, so the first and last shingle of a
+    partition are kept whatever their number, at least one of their rows marked as ``edge``.
+    """
+    held: pa.RecordBatch | None = None
+    opening = long = None
+
+    def close(rows: pa.RecordBatch, last: bool) -> pa.RecordBatch:
+        keys = rows.column("shingle").to_numpy()
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        sizes = np.diff(np.append(starts, len(keys)))
+        counts = np.minimum(np.repeat(sizes, sizes), LONG_RUN)
+        if long is not None:
+            counts[keys == long] = LONG_RUN
+        edge = (keys == opening) | (last & (keys == keys[-1]))
+        keep = (counts > 1) | edge
+        own = rows.filter(pa.array(keep))
+        return pa.RecordBatch.from_arrays([*own.columns, pa.array(counts[keep]), pa.array(edge[keep])],
+                                          names=["shingle", "doc", "count", "edge"])
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        # The last run of a batch may go on in the next one, so it waits for it.
+        rows = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+        keys = rows.column("shingle").to_numpy()
+        opening = keys[0] if opening is None else opening
+        tail = int(np.searchsorted(keys, keys[-1]))
+        if tail:
+            yield close(rows.slice(0, tail), False)
+        held = rows.slice(tail)
+        if held.num_rows > LONG_RUN or keys[-1] == long and held.num_rows > 1:
+            # Its number is settled: pass all but one row on.
+            long = keys[-1]
+            yield close(held.slice(0, held.num_rows - 1), False)
+            held = held.slice(held.num_rows - 1)
+    if held is not None:
+        yield close(held, True)
+
+
+def _prefixes(rows: DataFrame, signatures: DataFrame, size: int, folder: str) -> DataFrame:
+    """The rarest fifth of each document's shingles, without those that no other document has: ``shingle, place, n, doc``."""
+    spark = rows.sparkSession
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    (rows.mapInArrow(_shingles(size), f"shingle bigint, doc {kind}")
+     .repartitionByRange("shingle", "doc").sortWithinPartitions("shingle", "doc")
+     .mapInArrow(repeated_shingles, f"shingle bigint, doc {kind}, count bigint, edge boolean").write.parquet(folder))
+    repeated = spark.read.parquet(folder)
+    # At most two shingles a partition: their number must be the same wherever they lie.
+    edges = repeated.filter("edge").groupBy("shingle").agg(F.max("count").alias("known"))
+    common = (repeated.join(F.broadcast(edges), "shingle", "left")
+              .groupBy(F.col("doc").alias("doc_id")).agg(F.array_sort(F.collect_list(F.struct(F.coalesce("known", "count").alias("count"), "shingle"))).alias("common")))
+    alone = F.col("n") - F.size("common")
+    prefix = F.col("n") - F.ceil(F.col("n") * 4 / 5) + 1
+    return (common.join(signatures.select("doc_id", "n"), "doc_id").withColumn("alone", alone).filter(prefix > F.col("alone"))
+            .select("doc_id", "n", "alone", F.posexplode(F.slice("common", F.lit(1), (prefix - F.col("alone")).cast("int"))).alias("i", "x"))
+            .select("x.shingle", (F.col("alone") + F.col("i")).alias("place"), "n", F.col("doc_id").alias("doc")))
+
+
 def rows_that_meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From sorted (shingle, place, n, doc): the rows of shingles found more than once, each with the first of its run.
 
@@ -237,21 +263,19 @@ def similar_groups(docs: DataFrame, size: int = 5, id_col: str = "doc_id", text_
     work = new_work_dir(spark, "ngram-join")
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    ranks = spark.sparkContext.broadcast(shingle_ranks(rows, size))
-    rows.mapInArrow(_signatures(ranks, size), f"doc_id {kind}, n bigint, f1 bigint, f2 bigint, ranges binary, prefix array<bigint>") \
-        .write.parquet(f"{work}/signatures")
+    rows.mapInArrow(_signatures(size), f"doc_id {kind}, n bigint, f1 bigint, f2 bigint, ranges binary").write.parquet(f"{work}/signatures")
     signatures = spark.read.parquet(f"{work}/signatures")
 
     same = ["n", "f1", "f2"]
     copied = (signatures.filter("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
               .filter("copies > 1").drop("copies"))
-    copies = (signatures.select("doc_id", *same).join(copied, same).filter("doc_id != first")
-              .select(F.col("doc_id").alias("a"), F.col("first").alias("b")).checkpoint())
+    (signatures.select("doc_id", *same).join(copied, same).filter("doc_id != first")
+     .select(F.col("doc_id").alias("a"), F.col("first").alias("b")).write.parquet(f"{work}/copies"))
+    copies = spark.read.parquet(f"{work}/copies")
 
-    single = signatures.filter("n > 0").join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
-    places = single.select(F.posexplode("prefix").alias("place", "shingle"), "n", F.col("doc_id").alias("doc"))
+    single = rows.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
     order = ["shingle", "place", "doc"]
-    (places.select("shingle", F.col("place").cast("bigint").alias("place"), "n", "doc")
+    (_prefixes(single, signatures, size, f"{work}/repeated")
      .repartitionByRange(*order).sortWithinPartitions(*order)
      .mapInArrow(rows_that_meet, f"shingle bigint, place bigint, n bigint, doc {kind}, hub {kind}, hub_n bigint, hub_place bigint, edge boolean")
      .write.parquet(f"{work}/meetings"))
