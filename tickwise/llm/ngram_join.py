@@ -11,7 +11,7 @@ shingle (positional filter) and on how their shingles spread over hash ranges
 
 Groups of copies would make pairs by the square of their size. Equal sets are
 therefore joined as one, and where many sets share a shingle, all are compared
-with the one that has it earliest. Only sets which that leaves in different
+with the one of the smallest id. Only sets which that leaves in different
 groups are compared with each other, so no link between groups is lost.
 """
 
@@ -274,14 +274,15 @@ def similar_groups(docs: DataFrame, size: int = 5, id_col: str = "doc_id", text_
     copies = spark.read.parquet(f"{work}/copies")
 
     single = rows.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
-    order = ["shingle", "place", "doc"]
+    # The smallest id comes first whatever the shingle, so members of a large group meet few different first holders.
+    order = ["shingle", "doc", "place"]
     (_prefixes(single, signatures, size, f"{work}/repeated")
      .repartitionByRange(*order).sortWithinPartitions(*order)
      .mapInArrow(rows_that_meet, f"shingle bigint, place bigint, n bigint, doc {kind}, hub {kind}, hub_n bigint, hub_place bigint, edge boolean")
      .write.parquet(f"{work}/meetings"))
     meetings = spark.read.parquet(f"{work}/meetings")
 
-    hubs = meetings.filter("edge").select("shingle", F.struct("hub_place", "hub", "hub_n").alias("x")).distinct()
+    hubs = meetings.filter("edge").select("shingle", F.struct("hub", "hub_place", "hub_n").alias("x")).distinct()
     firsts = hubs.groupBy("shingle").agg(F.min("x").alias("first"))
     between = (hubs.join(firsts, "shingle").filter("x.hub != first.hub")
                .select(F.col("x.hub").alias("doc"), F.col("first.hub").alias("hub")))
