@@ -173,6 +173,53 @@ def test_passage_is_found_where_the_first_document_has_only_most_of_it(spark):
     assert found == {i: [(0, 50, i + 1 if i % 3 == 1 else i - 1)] if i % 3 else [] for i in range(len(rows))}
 
 
+def test_passage_is_whole_where_a_third_document_has_most_of_it(spark):
+    rows = []
+    for seed in range(40):
+        passage = prose(9000 + seed, 64)
+        rows += [" ".join(passage.split()[:60]) + " " + prose(9100 + seed, 30), f"{prose(9200 + seed, 20)} {passage} {prose(9300 + seed, 30)}",
+                 f"{passage} {prose(9400 + seed, 30)}"]
+    found = {row.doc_id: row.passages for row in passages.shared_passages(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()}
+    for i in range(0, len(rows), 3):
+        assert max(x.end for x in found[i]) == 60
+        assert (20, 84, i + 2) in found[i + 1] and (0, 64, i + 1) in found[i + 2]
+
+
+def similar_starts(own: list[str], others: list[list[str]]) -> set[int]:
+    """First words of the passages of 50 words that another text has with a similarity of 0.8 or more."""
+    def passages_of(words):
+        shingles = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+        return [set(shingles[i:i + 46]) for i in range(len(shingles) - 45)]
+
+    theirs = [x for words in others for x in passages_of(words)]
+    return {i for i, x in enumerate(passages_of(own)) if any(5 * len(x & y) >= 4 * len(x | y) for y in theirs)}
+
+
+def test_every_similar_passage_is_found(spark):
+    """Copies of three texts, each with its own words changed, put in and left out, against comparing all passages."""
+    rng, rows = np.random.default_rng(5), []
+    for i in range(24):
+        words = prose(9500 + i % 3, 130).split()[int(rng.integers(30)):]
+        for at in sorted(rng.choice(len(words), 3, replace=False), reverse=True):
+            words[at:at + int(rng.integers(2))] = [f"own{i}"] * int(rng.integers(2))
+        rows.append(words)
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)], "doc_id long, text string")
+    found = {row.doc_id: row.passages for row in passages.shared_passages(docs).collect()}
+    for i, words in enumerate(rows):
+        inside = {at for x in found[i] for at in range(x.start, x.end)}
+        starts = similar_starts(words, [x for j, x in enumerate(rows) if j != i])
+        assert starts and all(len(inside & set(range(at, at + 50))) >= 45 for at in starts)
+        for x in found[i]:
+            assert similar_starts(words[max(0, x.start - 5):x.end + 5], [rows[x.other]])
+
+
+def test_passages_of_one_repeated_word(spark):
+    rows = [f"{prose(1, 30)} {'same ' * 300}{prose(2, 30)}", f"{prose(3, 10)} {'same ' * 90}{prose(4, 40)}", "same " * 49, "other " * 80]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {row.doc_id: [tuple(x) for x in row.passages] for row in passages.shared_passages(docs).collect()}
+    assert found == {0: [(30, 330, 1)], 1: [(10, 100, 0)], 2: [], 3: []}
+
+
 def test_contamination_counts_words_inside_windows(spark):
     item = prose(1, 20)
     docs = spark.createDataFrame([(1, f"{prose(2, 30)} {item.upper()}! {prose(3, 30)}"), (2, " ".join(item.split()[:12])), (3, None),
