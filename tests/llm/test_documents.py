@@ -205,7 +205,10 @@ def test_every_similar_passage_is_found(spark):
         rows.append(words)
     docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)], "doc_id long, text string")
     found = {row.doc_id: row.passages for row in passages.shared_passages(docs).collect()}
+    links = spark.createDataFrame([(i, x.other) for i in found for x in found[i]], "a long, b long")
+    group = {row.node: row.component for row in connected_components(links).collect()}
     for i, words in enumerate(rows):
+        assert all(group[i] == group[j] for j in range(i) if similar_starts(words, [rows[j]]))
         inside = {at for x in found[i] for at in range(x.start, x.end)}
         starts = similar_starts(words, [x for j, x in enumerate(rows) if j != i])
         assert starts and all(len(inside & set(range(at, at + 50))) >= 45 for at in starts)
