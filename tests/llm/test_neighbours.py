@@ -1,8 +1,12 @@
 """Near-copies among embeddings against comparing all pairs, on vectors made up for the tests."""
 
+import subprocess
+import sys
+
 import numpy as np
+from pyspark.sql import functions as F
 
-from tickwise.llm.neighbours import near_copies
+from tickwise.llm.neighbours import audited, near_copies
 
 
 def by_comparing_all(vectors):
@@ -54,3 +58,33 @@ def test_tables_without_usable_vectors(spark):
     table = spark.createDataFrame([(1, None), (2, [0.0, 0.0])], "vec_id long, embedding array<float>")
     assert {tuple(row) for row in near_copies(table).collect()} == {(1, 0, 1, True), (2, 0, 2, True)}
     assert near_copies(table.limit(0)).count() == 0
+
+
+def test_audited_vectors_are_those_of_the_smallest_hashes(spark):
+    vectors = spark.range(5000).select("id", F.lit(b"x").alias("unit"))
+    for count in (5000, 10):
+        hashes = sorted((row[1], row[0]) for row in vectors.select("id", F.xxhash64("id")).filter(f"id < {count}").collect())
+        found = [row.id for row in audited(vectors.filter(f"id < {count}"), count, 100).collect()]
+        assert found == [i for _, i in hashes[:100]]
+
+
+#: A session whose driver takes at most 3 MB from the tasks of a job, with vectors in many files.
+SMALL_DRIVER = """
+import sys
+import numpy as np
+from pyspark.sql import SparkSession
+from tickwise.llm.neighbours import near_copies
+
+conf = {"spark.master": "local[4]", "spark.ui.enabled": "false", "spark.driver.maxResultSize": "3m", "spark.checkpoint.dir": sys.argv[1],
+        "spark.sql.shuffle.partitions": "8", "spark.sql.files.maxPartitionBytes": "1m"}
+spark = SparkSession.builder.config(map=conf).getOrCreate()
+make = lambda x: (x, [float(v) for v in np.random.default_rng(x // 2).standard_normal(128)])
+rows = spark.sparkContext.parallelize(range(6_000), 16).map(make)
+found = near_copies(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+assert found.filter("n_links = 1 and component_id = vec_id - vec_id % 2").count() == 6_000
+"""
+
+
+def test_vectors_are_not_gathered_on_the_driver(tmp_path):
+    run = subprocess.run([sys.executable, "-c", SMALL_DRIVER, str(tmp_path)], capture_output=True, text=True, timeout=600)
+    assert run.returncode == 0, run.stderr[-3000:]
