@@ -26,3 +26,14 @@ def test_rows_of_repeated_shingles(monkeypatch, seed):
 
 def test_no_rows():
     assert not list(ngram_join.repeated_shingles(iter(())))
+
+
+def test_holders_of_a_shingle_share_one_hub_across_partitions(spark):
+    order = ["shingle", "doc", "place"]
+    rows = spark.range(3000).selectExpr("id % 3 as shingle", "id % 7 as place", "100 + id % 5 as n", "id div 3 as doc")
+    met = (rows.repartitionByRange(16, *order).sortWithinPartitions(*order)
+           .mapInArrow(ngram_join.rows_that_meet, "shingle bigint, place bigint, n bigint, doc bigint, hub bigint, hub_n bigint, hub_place bigint, edge boolean"))
+    found = ngram_join.with_one_hub(met)
+    assert found.select("doc", "hub").distinct().count() == 1000
+    first = {row.shingle: (row.doc, row.n, row.place) for row in rows.filter("doc = 0").collect()}
+    assert {tuple(row) for row in found.select("shingle", "hub", "hub_n", "hub_place").collect()} == {(k, *v) for k, v in first.items()}
