@@ -23,3 +23,10 @@ def test_ids_equal_those_of_whole_texts(monkeypatch, remembered):
             assert [ids.tolist() for ids in encode.encode_column(pa.array(texts))] == whole
         assert encode.words
     assert not encode.words and not encode.pieces
+
+
+def test_accented_words_are_put_together_from_few_pieces():
+    with tokens.encoding(tokens.tokenizer_json()) as encode:
+        ids, = encode.encode_column(pa.array(["Ñandú, ñandú! ÑANDÚ, (ñandú) 7ñandú"]))
+        assert ids.tolist() == encode.tokenizer.encode("ñandú, ñandú! ñandú, (ñandú) 7ñandú", add_special_tokens=False).ids
+        assert sorted(encode.pieces.texts.to_pylist()) == ["!", "(", ")", ",", "7", "ñandú"]
