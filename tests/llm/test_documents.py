@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -223,6 +224,18 @@ def test_passages_of_one_repeated_word(spark):
     assert found == {0: [(30, 330, 1)], 1: [(10, 100, 0)], 2: [], 3: []}
 
 
+@pytest.mark.parametrize("period", [2, 7, 18])
+def test_passages_of_a_phrase_repeated_over_and_over(spark, period):
+    phrase = [f"p{i}" for i in range(period)]
+    rows = [(i, " ".join([f"{i}a{k}" for k in range(60)] + (phrase * 600)[:n] + [f"{i}z{k}" for k in range(60)])) for i, n in enumerate([600, 51, 333])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {row.doc_id: row.passages for row in passages.shared_passages(docs).collect()}
+    for i, n in enumerate([600, 51, 333]):
+        assert {k for x in found[i] for k in range(x.start, x.end)} == set(range(60, 60 + n))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [0], "text": [" ".join(phrase * 600)]})
+    assert sum(part.num_rows for part in passages._groups(iter([batch]))) <= 600 * period / passages.RUN + 2
+
+
 def test_contamination_counts_words_inside_windows(spark):
     item = prose(1, 20)
     docs = spark.createDataFrame([(1, f"{prose(2, 30)} {item.upper()}! {prose(3, 30)}"), (2, " ".join(item.split()[:12])), (3, None),
