@@ -135,6 +135,24 @@ def test_near_copies_are_grouped_where_partitions_cut_the_rows_of_a_shingle(spar
     assert [found[i][1] for i in texts] == [1, 1, 1, 4, 5]
 
 
+def test_variants_of_a_text_that_differ_too_much_are_told_apart_without_their_texts(spark, monkeypatch):
+    draw, base = np.random.default_rng(9), prose(104, 130).split()
+
+    def changed(words, name, n):
+        places = set(draw.choice(len(words), n, replace=False).tolist())
+        return [f"{name}x{at}" if at in places else word for at, word in enumerate(words)]
+
+    variants = [changed(base, f"own{i}", 2) for i in range(40)]
+    texts = dict(enumerate(" ".join(words) for words in [*variants, changed(variants[5], "more", 1), changed(variants[30], "last", 1)]))
+    compared, verify = [], ngram_join._verify
+    monkeypatch.setattr(ngram_join, "_verify", lambda pairs, *rest: compared.append(pairs.distinct().count()) or verify(pairs, *rest))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {row.doc_id: (row.n_shingles, row.component_id) for row in ngram_join.similar_groups(docs).collect()}
+    assert found == groups_by_comparing_all(texts)
+    assert found[40][1] == found[5][1] and found[41][1] == found[30][1]
+    assert sum(compared) < 861 / 2  # pairs there are
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 101)], "a long, b long")
     found = {row.node: row.component for row in connected_components(edges).collect()}

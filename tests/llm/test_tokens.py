@@ -1,6 +1,8 @@
 """Ids put together from remembered words and pieces equal those of encoding whole texts."""
 
+import os
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -30,3 +32,18 @@ def test_accented_words_are_put_together_from_few_pieces():
         ids, = encode.encode_column(pa.array(["Ñandú, ñandú! ÑANDÚ, (ñandú) 7ñandú"]))
         assert ids.tolist() == encode.tokenizer.encode("ñandú, ñandú! ñandú, (ñandú) 7ñandú", add_special_tokens=False).ids
         assert sorted(encode.pieces.texts.to_pylist()) == ["!", "(", ")", ",", "7", "ñandú"]
+
+
+def test_memory_is_given_back_to_the_system_at_the_end():
+    def taken() -> int:
+        return int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+    draw = random.Random(8)
+    texts = pa.array([" ".join("".join(draw.choices("abcdefgh", k=7)) for _ in range(300)) for _ in range(1200)])
+    with tokens.encoding(tokens.tokenizer_json()) as encode:
+        encode.encode_column(texts.slice(0, 1))
+        before = taken()
+        for at in range(0, len(texts), 100):
+            encode.encode_column(texts.slice(at, 100))
+        during = taken()
+    assert taken() - before < (during - before) / 2
