@@ -1,4 +1,6 @@
 """Streams give the batch result whatever the micro-batch split, across restarts."""
+import datetime as dt
+import json
 import os
 import shutil
 import tempfile
@@ -7,7 +9,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tickwise.operators.rolling import rolling_metrics
+from tickwise.operators.ticks import decode_ticks
 from tickwise.plans import tick_jobs, topic_jobs
+from tickwise.schemas import TOPIC_RECORD
 from tickwise.sources.topics import read_topic, read_topic_stream
 from tickwise.sources.versions import VersionedTable
 from tickwise.streaming import consumers, rolling, ticks, windows
@@ -60,6 +65,36 @@ def test_window_and_rolling_streams_split_and_restart(spark, sf0001, order):
     assert_frames_match(rolling.read_rolling(spark, work + "/rolling"), duckdb_frame(sf0001, tick_jobs.ROLLING_METRICS_SQL))
 
 
+def test_rolling_stream_reads_stored_ticks_only_for_late_ones(spark, monkeypatch):
+    # Ticks made up for the test: one coin without a name, a record without a price, and every record twice.
+    start = dt.datetime(2025, 6, 1, 23, 58, tzinfo=dt.timezone.utc)
+
+    def record(i):
+        tick = {"coin": [None, "a", "b"][i % 3], "price_usd": None if i == 7 else float(1 + i * i % 11)}
+        return None, json.dumps(tick).encode(), "ticks", 0, i, start + dt.timedelta(seconds=5 * i), 0
+
+    batches = [range(0, 20), range(30, 50), range(20, 30), range(50, 60)]
+    folder = tempfile.mkdtemp(prefix="topic-late-")
+    files = []
+    for number, batch in enumerate(batches):
+        spark.createDataFrame([record(i) for i in batch] * 2, TOPIC_RECORD).coalesce(1).write.parquet(f"{folder}/{number}")
+        files += [f"{folder}/{number}/{name}" for name in os.listdir(f"{folder}/{number}") if name.endswith(".parquet")]
+    revisions, again = rolling.revisions, []
+
+    def watched(new, around, *rest):
+        again.append(around is not None and around.count())
+        return revisions(new, around, *rest)
+
+    monkeypatch.setattr(rolling, "revisions", watched)
+    source = feed(folder, files, 0)
+    drain(rolling.start_rolling_fanout(read_topic_stream(spark, source, 1), folder + "/rt", folder + "/rolling", folder + "/cp"))
+    assert again == [False, False, 20, False]
+    ticks = decode_ticks(spark.read.parquet(source)).where("price_usd is not null").withColumnRenamed("price_usd", "price")
+    want = rolling_metrics(ticks.select("coin", "price", "broker_ts", "partition", "offset"), drop_copies=True)
+    found = rolling.read_rolling(spark, folder + "/rolling")
+    assert_frames_match(found, want.select(found.columns).toPandas())
+
+
 def test_upsert_and_archive_out_of_order(spark, sf0001):
     table = os.path.join(sf0001, "metric_messages.parquet")
     folder, files = split_topic(spark, table, 4, reverse=True)

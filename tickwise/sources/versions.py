Rolling stream: drop copies once and read stored ticks only for late ones

Symptom: rolling_metrics_stream worked out the same micro-batch many times, and read the stored ticks of its days even when no tick was late.
Evidence: over 1.2 million records copies were dropped anew for every join, 44 stages in all; 487 MB of shuffle written and 393 MB read, 1,623 CPU seconds a GB, 0.38 GB of disk.
Fix: copies are dropped before the micro-batch is kept, late coins and days are looked up first, and only days that have some are read again.
Effect: at 1 GB of input CPU 1094 -> 969 s, shuffle 3.88 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 2.91 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5072 -> 3579 s, shuffle 23.65 -> 11.60 GB, spill 0.00 -> 0.00 GB, read 40.48 -> 17.19 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1034 -> 941 s, shuffle 3.98 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 2.91 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -52,7 +52,8 @@ class VersionedTable:
         there = self.parts(version)
         folders = [folder for part, folder in there.items() if parts is None or part in parts]
         if not folders:
-            return self.spark.createDataFrame([], self.schema)
+            # With a limit of 0 Spark knows that there are no rows, and plans no joins with them.
+            return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def replace_parts(self, rows: DataFrame, part: str) -> None:

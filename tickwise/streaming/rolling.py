@@ -47,27 +47,38 @@ def day_ends(ticks: DataFrame, n: int) -> DataFrame:
     return ends[0].unionByName(ends[1]).distinct()
 
 
-def revisions(new: DataFrame, stored: DataFrame, ends: DataFrame, n: int = 5, min_obs: int = 3) -> tuple[DataFrame, DataFrame]:
-    """What a micro-batch of ticks changes: the rolling metrics to emit, and the new ends of its coins and days.
-
-    ``stored`` holds the ticks of earlier batches on the batch's days, ``ends``
-    those of :func:`day_ends` for all days. All have ``coin, broker_ts,
-    partition, offset, price, day``. Ticks stored before are not new.
-    """
+def late_days(new: DataFrame, ends: DataFrame) -> DataFrame:
+    """Coins and days with a new tick at or before one stored earlier."""
     place = F.struct(*ORDER)
     first = new.groupBy("coin", "day").agg(F.min(place).alias("first"))
     last = ends.groupBy("coin", "day").agg(F.max(place).alias("last"))
-    late = first.join(last, _same_coin_day(first, last) & (first["first"] <= last["last"]), "left_semi")
-    around = stored.join(late, _same_coin_day(stored, late), "left_semi").distinct()
-    fresh = new.join(around, ["partition", "offset"], "left_anti").select(*new.columns)
+    return first.join(last, _same_coin_day(first, last) & (first["first"] <= last["last"]), "left_semi")
+
+
+def _without(ticks: DataFrame, others: DataFrame) -> DataFrame:
+    """``ticks`` whose record is not among ``others``, which may be far more: only the records in both are looked up."""
+    record = ["partition", "offset"]
+    both = others.select(*record).join(ticks.select(*record).distinct(), record)
+    return ticks.join(both, record, "left_anti").select(*ticks.columns)
+
+
+def revisions(new: DataFrame, around: DataFrame | None, ends: DataFrame, n: int = 5, min_obs: int = 3) -> tuple[DataFrame, DataFrame]:
+    """What a micro-batch of ticks changes: the rolling metrics to emit, and the new ends of its coins and days.
+
+    ``around`` holds the ticks of earlier batches on the batch's :func:`late_days`,
+    None if it has no such days; ``ends`` holds those of :func:`day_ends` for all
+    days. All have ``coin, broker_ts, partition, offset, price, day``. Ticks
+    stored before are not new.
+    """
+    coins, days = new.select("coin").distinct(), new.select("day").distinct()
+    fresh, known = new, ends.join(coins, ends["coin"].eqNullSafe(coins["coin"]), "left_semi")
+    if around is not None:
+        fresh = new.join(around, ["partition", "offset"], "left_anti").select(*new.columns)
+        known = around.unionByName(known).distinct()
     # After a retry the ends may already hold this batch's ticks; they are new all the same.
-    coins = new.select("coin").distinct()
-    known = (around.unionByName(ends.join(coins, ends["coin"].eqNullSafe(coins["coin"]), "left_semi")).distinct()
-             .join(fresh, ["partition", "offset"], "left_anti").select(*new.columns))
-    both = fresh.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
-    days = new.select("day").distinct()
-    return revised_metrics(both, n, min_obs).drop("is_new"), day_ends(
-        fresh.unionByName(ends.join(F.broadcast(days), "day", "left_semi").join(fresh, ["partition", "offset"], "left_anti").select(*new.columns)), n)
+    both = fresh.withColumn("is_new", F.lit(True)).unionByName(_without(known, fresh).withColumn("is_new", F.lit(False)))
+    same_days = ends.join(F.broadcast(days), "day", "left_semi")
+    return revised_metrics(both, n, min_obs).drop("is_new"), day_ends(fresh.unionByName(_without(same_days, fresh)), n)
 
 
 def start_rolling_fanout(records: DataFrame, topic: str | TopicSink, table_path: str, checkpoint: str,
@@ -85,14 +96,16 @@ def start_rolling_fanout(records: DataFrame, topic: str | TopicSink, table_path:
     # An empty table first, so that the first batch can read it.
     spark.createDataFrame([], ROLLING_TABLE).write.mode("append").partitionBy("day", "batch_id").parquet(table_path)
 
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        new = batch.distinct()
-        days = [row.day for row in new.select("day").distinct().collect()]
-        if not days:
+    def revise(new: DataFrame, batch_id: int) -> None:
+        if new.isEmpty():
             return
-        table = spark.read.schema(ROLLING_TABLE).parquet(table_path)
-        stored = table.where(F.col("day").isin(days) & (F.col("batch_id") < batch_id)).select(*_TICK_COLUMNS, "day")
-        changed, ends = revisions(new, stored, ends_table.read(), n, min_obs)
+        table, stored_ends = spark.read.schema(ROLLING_TABLE).parquet(table_path), ends_table.read()
+        late, around = late_days(new, stored_ends), None
+        days = [row.day for row in late.select("day").distinct().collect()]
+        if days:
+            stored = table.where(F.col("day").isin(days) & (F.col("batch_id") < batch_id)).select(*_TICK_COLUMNS, "day")
+            around = stored.join(late, _same_coin_day(stored, late), "left_semi").distinct()
+        changed, ends = revisions(new, around, stored_ends, n, min_obs)
         (changed.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*table.columns)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(table_path))
         written = spark.read.schema(ROLLING_TABLE).parquet(table_path).where(F.col("batch_id") == batch_id)
@@ -100,7 +113,7 @@ def start_rolling_fanout(records: DataFrame, topic: str | TopicSink, table_path:
         sink(as_messages(written.select(payload.alias("v")), ROLLING_TOPIC, None, "v"), batch_id)
         ends_table.replace_parts(ends.withColumn("part", F.col("day").cast("string")), "part")
 
-    return start(for_each_batch(ticks, revise, "append"), checkpoint, trigger)
+    return start(for_each_batch(ticks, revise, "append", distinct=True), checkpoint, trigger)
 
 
 def read_rolling(spark: SparkSession, table_path: str) -> DataFrame:

@@ -43,10 +43,13 @@ def drain(query: StreamingQuery) -> None:
 
 
 def for_each_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None],
-                   output_mode: str) -> DataStreamWriter:
-    """A writer handing each micro-batch to ``handler`` (persisted while it runs)."""
+                   output_mode: str, distinct: bool = False) -> DataStreamWriter:
+    """A writer handing each micro-batch to ``handler`` (persisted while it runs).
+
+    With ``distinct``, copies of a row are dropped once, before the batch is persisted.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = (batch.distinct() if distinct else batch).persist()
         try:
             handler(batch, batch_id)
         finally:
