@@ -265,6 +265,23 @@ def test_contamination_counts_words_inside_windows(spark):
     assert {row.n_hit for row in decontamination.contamination(docs, items.limit(0)).collect()} == {0}
 
 
+@pytest.mark.parametrize("most_sent", [decontamination.BROADCAST_WINDOWS, 0])
+def test_contamination_of_odd_rows(spark, monkeypatch, most_sent):
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", most_sent)
+    item = prose(1, 20)
+    docs = spark.createDataFrame([(1, f"{prose(2, 30)} {item}"), (1, f"{item} {prose(2, 9)}"), (1, None), (2, item), (2, item), (3, ""),
+                                  (None, item), (None, prose(2, 30)), (4, f"one {item[:-1]}")], "doc_id long, text string")
+    items = spark.createDataFrame([("x", item), ("y", item), ("z", "one"), ("z", "one")], "item_id string, text string")
+    found = {row.doc_id: (row.n_words, row.n_hit, sorted(row["items"])) for row in decontamination.contamination(docs, items).collect()}
+    assert found == {1: (50, 20, ["x", "y"]), 2: (20, 20, ["x", "y"]), 3: (0, 0, []), None: (30, 0, []), 4: (21, 20, ["x", "y", "z"])}
+
+
+def test_contamination_does_not_shuffle_texts(spark, docs):
+    items = spark.createDataFrame([("x", prose(1, 20))], "item_id string, text string")
+    plan = decontamination.contamination(docs, items)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "ShuffledHashJoin" not in plan
+
+
 def token_ids(texts):
     from tokenizers import Tokenizer
 

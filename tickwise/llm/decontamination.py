Benchmark passages: check them where documents are read, without shuffling texts

Symptom: op4_decontamination shuffled the text of every document to check the few that may hold a benchmark passage.
Evidence: at 0.51 GB 574 MB of shuffle written and read, nearly all of it texts, and a third pass that splits them into words.
Fix: if the benchmark's windows are few enough to be sent to every task, each is compared word for word in the task that reads the document. The limit now counts a window once per item, as the table sent does. Larger benchmarks keep the join by document.
Effect: at 0.6 GB of input CPU 660 -> 509 s, shuffle 0.70 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.21 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5074 -> 3604 s, shuffle 6.92 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 12.07 GB, longest task 52 -> 48 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 352 -> 280 s, shuffle 0.21 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.35 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.line_dedup import LOWER, UPPER
 
-#: Windows up to this number are sent to every task (under 100 bytes each); more are joined by a shuffle.
+#: Windows of items up to this number are sent to every task (under 100 bytes each); more are joined by a shuffle.
 BROADCAST_WINDOWS = 200_000
 SHINGLE = 3
 _SEPARATORS = "".join(chr(c) for c in (*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)))
@@ -41,19 +41,54 @@ def shingles_of(words: str, size: int) -> Column:
     return F.transform(words, lambda word, at: F.xxhash64(word, *(F.get(F.col(words), at + k) for k in range(1, size))))
 
 
-def document_shingles(docs: DataFrame, sizes: list[int]) -> DataFrame:
-    """One row per document word and shingle size: ``doc_id, n_words, size, at, shingle``."""
+def document_shingles(docs: DataFrame, sizes: list[int], *others: str) -> DataFrame:
+    """One row per document word and shingle size: ``doc_id, n_words, size, at, shingle`` and the columns ``others``."""
     # Hashes are made before the rows are spread: otherwise each row would carry all words of its document.
     # The outer form keeps Spark from adding a filter on the hashes, which would split the text anew for every word; joins drop its null rows.
     parts = [docs.select("doc_id", F.size("words").alias("n_words"), F.lit(size).alias("size"),
-                         shingles_of("words", size).alias("shingles"))
-             .select("doc_id", "n_words", "size", F.posexplode_outer("shingles").alias("at", "shingle")) for size in sizes]
+                         shingles_of("words", size).alias("shingles"), *others)
+             .select("doc_id", "n_words", "size", F.posexplode_outer("shingles").alias("at", "shingle"), *others) for size in sizes]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionAll(part)
     return out
 
 
+def _is_window(start: Column, length: Column, w1: Column, w2: Column) -> Column:
+    """Whether the ``length`` words from ``start`` on are those of the window."""
+    own = F.slice("words", F.greatest(start, F.lit(0)) + 1, length)
+    return (F.xxhash64(own) == w1) & (F.xxhash64(F.lit(1), own) == w2)
+
+
+def hits_where_read(texts: DataFrame, anchors: DataFrame, sizes: list[int]) -> DataFrame:
+    """Per row of ``texts`` its ``doc_id, n_words`` and ``hits``, the windows found there; ``anchors`` go to every task.
+
+    Windows are checked in the task that reads the document, so texts are not shuffled. Rows without an id have no hits.
+    """
+    # The words are only pointed to while shingles are spread, joined and checked in one generated loop: keep shuffles out of it.
+    words = texts.select("doc_id", F.monotonically_increasing_id().alias("row"), words_of("text").alias("words"))
+    start, length = F.col("at") - F.col("offset"), F.col("length")
+    found = (F.col("doc_id").isNotNull() & (start >= 0) & (start + length <= F.col("n_words"))
+             & _is_window(start, length, F.col("w1"), F.col("w2")))
+    return (document_shingles(words, sizes, "row", "words").join(F.broadcast(anchors), ["size", "shingle"], "left")
+            # A document's first word stays without a window too, for the count of words.
+            .filter(found | (F.coalesce("at", F.lit(0)) == 0))
+            .select("doc_id", "row", "n_words", F.when(found, F.struct(start.alias("start"), "length", "w1", "w2")).alias("hit"))
+            .groupBy("doc_id", "row").agg(F.max("n_words").alias("n_words"), F.collect_set("hit").alias("hits")).drop("row"))
+
+
+def hits_by_shuffle(texts: DataFrame, anchors: DataFrame, sizes: list[int]) -> DataFrame:
+    """As :func:`hits_where_read`, for more anchors than fit in a task: documents are joined with the places to check."""
+    start = F.col("at") - F.col("offset")
+    words = texts.select("doc_id", words_of("text").alias("words"))
+    candidates = (document_shingles(words, sizes).join(anchors, ["size", "shingle"])
+                  .filter((start >= 0) & (start + F.col("length") <= F.col("n_words")))
+                  .groupBy("doc_id").agg(F.collect_set(F.struct(start.alias("start"), "length", "w1", "w2")).alias("maybe")))
+    hits = F.filter("maybe", lambda x: _is_window(x["start"], x["length"], x["w1"], x["w2"]))
+    return (texts.join(candidates.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "maybe", words_of("text").alias("words"))
+            .select("doc_id", F.size("words").alias("n_words"), F.when(F.col("maybe").isNotNull(), hits).alias("hits")))
+
+
 def contamination(docs: DataFrame, items: DataFrame, window: int = 13, min_percent: int = 5, id_col: str = "doc_id",
                   text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Per document: ``doc_id, n_words, n_hit, items, contaminated``.
@@ -63,14 +98,15 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, min_perce
     window, ``items`` lists the items whose windows occur, and a document is
     contaminated when at least ``min_percent`` of its words are hit. Null texts
     have no words, items without an id are left out, and an empty item table
-    hits nothing.
+    hits nothing. Rows with the same id give one row, with the largest counts.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     words = texts.select("doc_id", words_of("text").alias("words"))
     found = benchmark_windows(items, window, item_id_col, item_text_col)
-    windows = found.groupBy("w1", "w2").agg(F.first("window").alias("window"), F.first("length").alias("length"))
-    stats = windows.agg(F.count("*").alias("n"), F.collect_set(F.least("length", F.lit(SHINGLE))).alias("sizes")).first()
-    small = F.broadcast if stats["n"] <= BROADCAST_WINDOWS else (lambda frame: frame)
+    windows = found.groupBy("w1", "w2").agg(F.first("window").alias("window"), F.first("length").alias("length"), F.count("*").alias("n"))
+    stats = windows.agg(F.sum("n").alias("n"), F.collect_set(F.least("length", F.lit(SHINGLE))).alias("sizes")).first()
+    few = (stats["n"] or 0) <= BROADCAST_WINDOWS
+    small = F.broadcast if few else (lambda frame: frame)
     sizes = sorted(stats["sizes"]) or [SHINGLE]
 
     size = F.least("length", F.lit(SHINGLE))
@@ -87,22 +123,10 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, min_perce
     anchors = (inside.join(counts, key, "left").groupBy("w1", "w2", "length").agg(rarest.alias("anchor"))
                .select("w1", "w2", "length", "anchor.*"))
 
-    start = F.col("at") - F.col("offset")
-    candidates = (document_shingles(words, sizes).join(small(anchors), key)
-                  .filter((start >= 0) & (start + F.col("length") <= F.col("n_words")))
-                  .groupBy("doc_id").agg(F.collect_set(F.struct(start.alias("start"), "length", "w1", "w2")).alias("maybe")))
-
-    def is_window(x: Column) -> Column:
-        own = F.slice("words", x["start"] + 1, x["length"])
-        return (F.xxhash64(own) == x["w1"]) & (F.xxhash64(F.lit(1), own) == x["w2"])
-
     covered = F.flatten(F.transform("hits", lambda x: F.sequence(x["start"], x["start"] + x["length"] - 1)))
-    checked = (texts.join(candidates.hint("shuffle_hash"), "doc_id", "left")
-               .select("doc_id", "maybe", words_of("text").alias("words"))
-               .select("doc_id", F.size("words").cast("long").alias("n_words"),
-                       F.when(F.col("maybe").isNotNull(), F.filter("maybe", is_window)).alias("hits"))
-               .select("doc_id", "n_words", F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long").alias("n_hit"),
-                       F.array_distinct(F.transform("hits", lambda x: F.struct(x["w1"].alias("w1"), x["w2"].alias("w2")))).alias("own")))
+    checked = (hits_where_read if few else hits_by_shuffle)(texts, anchors, sizes).select(
+        "doc_id", F.col("n_words").cast("long"), F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long").alias("n_hit"),
+        F.array_distinct(F.transform("hits", lambda x: F.struct(x["w1"].alias("w1"), x["w2"].alias("w2")))).alias("own"))
     named = (checked.select("doc_id", "n_words", "n_hit", F.explode_outer("own").alias("own"))
              .select("doc_id", "n_words", "n_hit", "own.*")
              .join(small(found.select("w1", "w2", "item_id").distinct()), ["w1", "w2"], "left"))
